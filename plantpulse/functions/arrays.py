@@ -104,7 +104,10 @@ def bucket_average_sql(events: str, w: str, on_error: str = "raise") -> str:
     bucket is one contiguous slice whose values keep their original order; the
     slice starts are where the bucket number changes. O(n log n) per row.
     """
-    bucket = f"((e.ts - pmod(e.ts, {w})) div {w})"
+    bucket = (
+        f"(CASE WHEN e.ts % {w} != 0 AND ((e.ts < 0) != ({w} < 0)) "
+        f"THEN e.ts div {w} - 1 ELSE e.ts div {w} END)"
+    )
     tagged = f"array_sort(transform({events}, (e, i) -> named_struct('b', {bucket}, 'i', i, 'v', e.value)))"
     starts = "filter(sequence(0, size(s) - 1), i -> i = 0 OR s[i].b != s[i - 1].b)"
     end = "CASE WHEN j + 1 < size(st) THEN st[j + 1] ELSE size(s) END"

@@ -42,11 +42,14 @@ def micros_to_wall_clock(micros: Column) -> Column:
 def floor_div(numerator: Column, divisor) -> Column:
     """Integer division rounding toward minus infinity, for either sign.
 
-    `pmod` takes the sign of the divisor, so the difference is an exact
-    multiple of it.
+    `%` keeps the sign of the numerator, so numerator - remainder is an exact
+    multiple of the divisor; the quotient moves down by one when a remainder
+    is left and the signs differ.
     """
     divisor = divisor if isinstance(divisor, Column) else F.lit(divisor)
-    return ((numerator - F.pmod(numerator, divisor)) / divisor).cast("long")
+    remainder = numerator % divisor
+    truncated = ((numerator - remainder) / divisor).cast("long")
+    return F.when((remainder != 0) & ((numerator < 0) != (divisor < 0)), truncated - 1).otherwise(truncated)
 
 
 def event_instant(text: Column) -> Column:
