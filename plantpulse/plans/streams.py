@@ -9,22 +9,43 @@ trigger the same queries run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from plantpulse.operators.readings import with_wall_clock
-from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
+from plantpulse.schemas import AGGREGATE, AGGREGATE_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS, RAW_COLUMNS
 from plantpulse.session import run_dir
 from plantpulse.sinks.tables import DAY
 from plantpulse.streaming import jobs
 
 TOPIC = "plant-telemetry.readings"
 
+_DAY = T.StructField(DAY, T.DateType())
+AGGREGATE_FOLDER = T.StructType(AGGREGATE.fields + [_DAY])
+RAW_FOLDER = T.StructType(
+    [
+        T.StructField("machine_id", T.StringType()),
+        T.StructField("machine_type", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("sensor_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        _DAY,
+    ]
+)
+RECORDS = T.StructType(
+    [T.StructField("key", T.BinaryType()), T.StructField("value", T.StringType()), T.StructField("topic", T.StringType())]
+)
+
+
+def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A sink folder read back with its schema, so an empty sink gives an empty result."""
+    return spark.read.schema(schema).parquet(path)
+
 
 def _aggregates_of(spark: SparkSession, folder: str, build, name: str) -> DataFrame:
     base = run_dir(spark, name)
     query = jobs.start_aggregate_sink(build(jobs.decoded_topic_stream(spark, folder)), f"{base}/out", f"{base}/checkpoint")
     jobs.drain([query])
-    return spark.read.parquet(f"{base}/out").select(*AGGREGATE_COLUMNS)
+    return read_folder(spark, f"{base}/out", AGGREGATE_FOLDER).select(*AGGREGATE_COLUMNS)
 
 
 def stream_tumbling_1m(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +68,7 @@ def sensor_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "ingest")
     paths = jobs.IngestPaths(f"{base}/raw", f"{base}/quarantine", f"{base}/aggregates", f"{base}/checkpoints")
     jobs.drain(jobs.start_ingest_job(spark, paths, folder))
-    return spark.read.parquet(paths.aggregates).select(*AGGREGATE_COLUMNS)
+    return read_folder(spark, paths.aggregates, AGGREGATE_FOLDER).select(*AGGREGATE_COLUMNS)
 
 
 def ingest_raw_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,25 +78,25 @@ def ingest_raw_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     raw = jobs.start_raw_sink(decoded, f"{base}/raw", f"{base}/checkpoints/raw")
     quarantine = jobs.start_quarantine_sink(jobs.decoded_topic_stream(spark, folder), f"{base}/quarantine", f"{base}/checkpoints/quarantine")
     jobs.drain([raw, quarantine])
-    return spark.read.parquet(f"{base}/raw").select(*RAW_COLUMNS)
+    return read_folder(spark, f"{base}/raw", RAW_FOLDER).select(*RAW_COLUMNS)
 
 
 def stream_quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records written as a stream; the quarantine folder's rows."""
     base = run_dir(spark, "stream-quarantine")
     jobs.drain([jobs.start_quarantine_sink(jobs.decoded_topic_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")])
-    return spark.read.parquet(f"{base}/out").select(*QUARANTINE_COLUMNS)
+    return read_folder(spark, f"{base}/out", QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
 def stream_raw_day_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted readings streamed into a folder partitioned by day; its rows with `day`."""
     base = run_dir(spark, "stream-raw")
     jobs.drain([jobs.start_raw_sink(jobs.decoded_topic_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")])
-    return spark.read.parquet(f"{base}/out").select(*RAW_COLUMNS, DAY)
+    return read_folder(spark, f"{base}/out", RAW_FOLDER).select(*RAW_COLUMNS, DAY)
 
 
 def publish_readings_stream(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Raw readings streamed to the topic as JSON records; the records written."""
     base = run_dir(spark, "publish")
     jobs.drain([jobs.start_publish(spark, folder, topic, f"{base}/checkpoint", f"{base}/out")])
-    return spark.read.parquet(f"{base}/out").select("key", "value", "topic")
+    return read_folder(spark, f"{base}/out", RECORDS)

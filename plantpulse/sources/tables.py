@@ -18,8 +18,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of one table in `folder` (file names matching `<name>.parquet`)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the files of one table in `folder`: `<name>.parquet` and later `<name>*.parquet` parts."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
