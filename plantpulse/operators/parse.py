@@ -100,7 +100,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("_ts_type") != "STRING", F.lit(True)), F.lit(BAD_TIMESTAMP_TYPE))
         .when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP))
     )
-    return decoded.select(
+    row = F.struct(
         "partition",
         "offset",
         "timestamp",
@@ -112,6 +112,10 @@ def decode_records(records: DataFrame) -> DataFrame:
         utc_wall_clock(F.col("event_time")).alias("ts"),
         reason.alias("reason"),
     )
+    # Emitting the decoded row through a generator keeps later filters on
+    # `reason` above this point: pushed below it, the optimizer would inline
+    # the JSON parse into the predicate once per reference.
+    return decoded.select(F.inline(F.array(row)))
 
 
 def accepted_readings(decoded: DataFrame) -> DataFrame:

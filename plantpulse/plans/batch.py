@@ -23,7 +23,7 @@ from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMN
 from plantpulse.session import run_dir
 from plantpulse.sinks import tables as T
 from plantpulse.sinks.jdbc import append_raw_jdbc
-from plantpulse.sources.tables import read_table
+from plantpulse.sources.tables import read_table, spread
 from plantpulse.sources.topic import read_topic, records_as_text
 
 READINGS = "machine_readings"
@@ -117,7 +117,7 @@ def bucket_average_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_min_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored series: sliding minimum with the series' own k, and any error."""
-    vs = read_table(spark, folder, "value_series")
+    vs = spread(read_table(spark, folder, "value_series"))
     return vs.select(
         "series_id",
         A.sliding_min("readings", "k", on_error="null").alias("sliding_min"),
@@ -127,7 +127,7 @@ def sliding_min_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_max_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored series: sliding maximum with the series' own k, and any error."""
-    vs = read_table(spark, folder, "value_series")
+    vs = spread(read_table(spark, folder, "value_series"))
     return vs.select(
         "series_id",
         A.sliding_max("readings", "k", on_error="null").alias("sliding_max"),
@@ -137,7 +137,7 @@ def sliding_max_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_average_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored series: chunk means with its own chunk size, and any error."""
-    vs = read_table(spark, folder, "value_series")
+    vs = spread(read_table(spark, folder, "value_series"))
     return vs.select(
         "series_id",
         A.chunk_average("readings", "chunk_size", on_error="null").alias("chunk_averages"),
@@ -147,7 +147,7 @@ def chunk_average_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def bucket_average_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Per timed series: bucket number -> mean value, and any error."""
-    ts = read_table(spark, folder, "timed_series")
+    ts = spread(read_table(spark, folder, "timed_series"))
     return ts.select(
         "series_id",
         A.bucket_average("events", "window_size", on_error="null").alias("bucket_averages"),

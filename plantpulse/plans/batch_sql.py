@@ -204,3 +204,7 @@ SELECT make_timestamp(s * 30000000) AS window_start, make_timestamp(s * 30000000
 FROM (SELECT *, unnest([epoch_us(ts) // 30000000, epoch_us(ts) // 30000000 - 1]) AS s FROM ({ACCEPTED_READINGS}))
 GROUP BY s, machine_id, sensor_type
 """
+
+RAW_READINGS_FROM_TOPIC_WITH_DAY = f"""
+SELECT *, CAST(ts AS DATE) AS day FROM ({RAW_READINGS_FROM_TOPIC})
+"""

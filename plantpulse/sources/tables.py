@@ -15,6 +15,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than there are cores.
+
+    A file written as one row group is read by one task however large the
+    cluster; for per-record work that is CPU heavy (JSON decoding, array
+    functions) a round-robin repartition spreads it. Inputs with enough
+    splits are returned unchanged, so large tables are never shuffled here.
+    This plays the part of the Kafka source's `minPartitions`.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

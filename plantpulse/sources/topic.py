@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from plantpulse.config import BrokerSettings
 from plantpulse.schemas import TOPIC_RECORD
-from plantpulse.sources.tables import read_table, read_table_stream
+from plantpulse.sources.tables import read_table, read_table_stream, spread
 
 TOPIC_TABLE = "sensor_topic"
 
 
-def read_topic(spark: SparkSession, folder: str | None = None, broker: BrokerSettings | None = None) -> DataFrame:
-    """All records of the topic, earliest to latest offset of every partition."""
+def read_topic(
+    spark: SparkSession, folder: str | None = None, broker: BrokerSettings | None = None, min_partitions: int | None = None
+) -> DataFrame:
+    """All records of the topic, earliest to latest offset of every partition.
+
+    Decoding is per record, so the read is split into at least
+    `min_partitions` tasks (default: the cluster's cores).
+    """
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if broker is not None and broker.bootstrap_servers:
         return (
             spark.read.format("kafka")
@@ -28,11 +35,12 @@ def read_topic(spark: SparkSession, folder: str | None = None, broker: BrokerSet
             .option("subscribe", broker.topic)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
+            .option("minPartitions", str(wanted))
             .load()
         )
     if folder is None:
         raise ValueError("either a topic folder or broker settings are needed")
-    return read_table(spark, folder, TOPIC_TABLE).select(*TOPIC_RECORD.fieldNames())
+    return spread(read_table(spark, folder, TOPIC_TABLE).select(*TOPIC_RECORD.fieldNames()), wanted)
 
 
 def read_topic_stream(
