@@ -40,6 +40,7 @@ def msg(**changes):
 
 
 def test_timestamp_forms(spark):
+    # Made-up messages for the test; the last seven carry bad timestamps on purpose.
     bodies = [
         msg(timestamp="2025-12-07T10:23:12Z"),
         msg(timestamp="2025-12-07T10:23:12.123"),
@@ -65,6 +66,7 @@ def test_timestamp_forms(spark):
 
 
 def test_value_and_body_forms(spark):
+    # Made-up message bodies for the test, broken on purpose where rejected.
     bodies = [
         msg(value="73.2"), msg(value=7), msg(value=1.5e3), msg(value="-1e2"),
         msg(value=None), msg(value=True), msg(value=...), msg(value="n/a"), msg(value=""), msg(value=[1]),

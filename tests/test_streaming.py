@@ -101,6 +101,7 @@ def test_derived_aggregate_table_equals_plain_union(spark, scripted):
 
 def test_raw_and_quarantine_resume_without_loss_or_repeats(spark):
     topic = TopicFolder()
+    # Made-up records: one truncated JSON body and one tombstone on purpose.
     topic.add([message("2025-01-01T00:00:01", 1), b"{bad", message("2025-01-01T00:00:02", 2)])
     topic.add([message("2025-01-01T00:00:03", 3), None])
     out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
