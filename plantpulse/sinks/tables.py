@@ -35,15 +35,15 @@ def with_day(df: DataFrame, time_col: str) -> DataFrame:
 def enforce_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the job on the first row with a null in `columns` (NaN is a value).
 
-    The check runs inside the write's own tasks, and a failed write job commits
-    no files, so a batch with a violation appends nothing.
+    Each checked column is replaced by itself-or-raise, so the check is part of
+    the written values and cannot be pruned; it runs inside the write's own
+    tasks, and a failed write job commits no files, so a batch with a
+    violation appends nothing.
     """
-    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    check = F.when(
-        F.greatest(*[F.col(c).isNull() for c in columns]),
-        F.raise_error(F.concat(F.lit("NOT NULL violated in column(s): "), missing)),
-    )
-    return df.select("*", check.alias("_not_null_check")).drop("_not_null_check")
+    checked = {
+        c: F.coalesce(F.col(c), F.raise_error(F.lit(f"NOT NULL violated in column {c}"))).alias(c) for c in columns
+    }
+    return df.select(*[checked.get(c, F.col(c)) for c in df.columns])
 
 
 def new_database(spark: SparkSession, prefix: str = "plantpulse") -> str:
@@ -53,6 +53,11 @@ def new_database(spark: SparkSession, prefix: str = "plantpulse") -> str:
     return name
 
 
+def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Names of the tables of a database (the current one by default)."""
+    return [t.name for t in spark.catalog.listTables(database)]
+
+
 def create_raw_table(spark: SparkSession, table: str) -> str:
     """Managed raw table partitioned by UTC day of `ts`."""
     spark.sql(

@@ -85,6 +85,27 @@ def start_raw_jdbc_sink(decoded: DataFrame, settings, checkpoint: str, trigger:
     return trigger.apply(writer).start()
 
 
+def start_aggregate_jdbc_sink(aggregates: DataFrame, settings, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Closed windows appended to the database aggregate table per micro-batch.
+
+    The table carries a `batch_id` column; a replayed micro-batch first deletes
+    its own earlier rows, so the table ends as if each batch was written once.
+    """
+    from plantpulse.sinks.jdbc import replace_batch_jdbc
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_batch_jdbc(batch.sparkSession, batch, settings, settings.aggregate_table, batch_id)
+
+    writer = aggregates.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
+
+
+def start_console_sink(df: DataFrame, trigger: Trigger = Trigger(available_now=False), rows: int = 20) -> StreamingQuery:
+    """Print a stream's rows per micro-batch, for debugging only (opt-in)."""
+    writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    return trigger.apply(writer).start()
+
+
 def watermarked_readings(decoded: DataFrame) -> DataFrame:
     """Accepted readings with the event-time watermark (declared once)."""
     accepted = decoded.where(F.col("reason").isNull())
@@ -141,12 +162,18 @@ def start_ingest_job(
     def decoded() -> DataFrame:
         return decoded_topic_stream(spark, folder, broker, max_files_per_trigger)
 
-    if database is not None and database.url:
+    to_database = database is not None and bool(database.url)
+    if to_database:
         raw = start_raw_jdbc_sink(decoded(), database, f"{paths.checkpoints}/raw", trigger)
+        aggregates = start_aggregate_jdbc_sink(
+            aggregate_table_stream(decoded()), database, f"{paths.checkpoints}/aggregates", trigger
+        )
     else:
         raw = start_raw_sink(decoded(), paths.raw, f"{paths.checkpoints}/raw", trigger)
+        aggregates = start_aggregate_sink(
+            aggregate_table_stream(decoded()), paths.aggregates, f"{paths.checkpoints}/aggregates", trigger
+        )
     quarantine = start_quarantine_sink(decoded(), paths.quarantine, f"{paths.checkpoints}/quarantine", trigger)
-    aggregates = start_aggregate_sink(aggregate_table_stream(decoded()), paths.aggregates, f"{paths.checkpoints}/aggregates", trigger)
     return [raw, quarantine, aggregates]
 
 
