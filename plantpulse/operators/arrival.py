@@ -2,11 +2,10 @@
 
 Arrival order is (broker timestamp, partition, offset). The watermark a record
 meets is the greatest event time among accepted records before it, minus the
-allowed delay. That running maximum over the whole topic is computed as a
-two-level prefix: per second of broker time the maximum event time, a running
-maximum over the seconds (one small row per second), and inside each second a
-running maximum over its records. No task ever holds more than one second of
-the topic.
+allowed delay. That running maximum over the whole topic is a multi-level
+prefix over broker time (hours, seconds, then records inside a second; see
+`plantpulse.operators.prefix`), so no task holds more than one second of the
+topic or more than one row per hour of its span.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.time import floor_div, micros_to_wall_clock
+from plantpulse.operators.prefix import exclusive_running, time_levels
 from plantpulse.operators.windows import HOPPING, TUMBLING, window_starts
 from plantpulse.schemas import SERIES_KEYS
 
@@ -44,23 +44,16 @@ def delay_quantiles(decoded_accepted: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def watermark_before(decoded_accepted: DataFrame, delay_seconds: int = 5, bucket_seconds: int = 1) -> DataFrame:
+def watermark_before(decoded_accepted: DataFrame, delay_seconds: int = 5, level_seconds: tuple[int, ...] = (3600, 1)) -> DataFrame:
     """Accepted records with `_wm_micros`: the watermark each record meets (null for the first)."""
-    bucket = floor_div(F.unix_micros("timestamp"), bucket_seconds * MICROS)
+    levels = [f"_arrival_bucket{i}" for i in range(len(level_seconds))]
     records = decoded_accepted.select(
         "partition", "offset", "timestamp", *SERIES_KEYS, "event_time",
-        F.unix_micros("event_time").alias("_event"), bucket.alias("_bucket"),
+        F.unix_micros("event_time").alias("_event"),
+        *[c.alias(name) for c, name in zip(time_levels(F.col("timestamp"), level_seconds), levels)],
     )
-    per_bucket = records.groupBy("_bucket").agg(F.max("_event").alias("_bucket_max"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
-    inside = Window.partitionBy("_bucket").orderBy("timestamp", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    running = records.withColumn("_before_inside", F.max("_event").over(inside))
-    joined = running.join(bases, "_bucket")
-    greatest = F.greatest(F.col("_before_bucket"), F.col("_before_inside"))
-    return joined.withColumn("_wm_micros", greatest - F.lit(delay_seconds * MICROS))
+    marked = exclusive_running(records, [], levels, ["timestamp", "partition", "offset"], "_event", "max", "_before")
+    return marked.withColumn("_wm_micros", F.col("_before") - F.lit(delay_seconds * MICROS))
 
 
 def _windows_of(ts_col, size_seconds: int, slide_seconds: int):

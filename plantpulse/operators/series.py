@@ -8,11 +8,10 @@ sorted in one task:
 
 1. Exact repeats collapse to one entry with a multiplicity (partial aggregate,
    so a burst of copies is combined map-side).
-2. Entries are bucketed by the second of their time; per (series, second) the
-   reading count is summed, and a running sum over a series' seconds gives each
-   bucket's first position. That table has one small row per busy second.
-3. Inside a (series, second) bucket a running sum over (ts, value) places each
-   entry; its copies take consecutive positions.
+2. The count of readings before each entry is a multi-level running sum
+   (`plantpulse.operators.prefix`): per series over hours, per hour over
+   seconds, per second over (ts, value); its copies take consecutive
+   positions after it.
 
 Sliding extrema (`sliding_extremum`) use the van Herk / Gil-Werman block
 method: positions are cut into blocks of k; the extremum of the run ending at p
@@ -28,26 +27,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.time import floor_div
+from plantpulse.operators.prefix import exclusive_running, time_levels
 from plantpulse.schemas import SERIES_KEYS
 
 MICROS = 1_000_000
 
 
 def number_readings(
-    readings: DataFrame, bucket_seconds: int = 1, keys: list[str] | None = None
+    readings: DataFrame, level_seconds: tuple[int, ...] = (3600, 1), keys: list[str] | None = None
 ) -> DataFrame:
     """(keys..., ts, value, position): each reading with its 1-based position in its series."""
     keys = keys or SERIES_KEYS
-    bucket = floor_div(F.unix_micros(F.col("ts")), bucket_seconds * MICROS)
-    entries = readings.groupBy(*keys, bucket.alias("_bucket"), "ts", "value").agg(F.count(F.lit(1)).alias("_n"))
-    per_bucket = entries.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bucket_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_base"))
-    upto = Window.partitionBy(*keys, "_bucket").orderBy("ts", "value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = entries.withColumn("_upto", F.sum("_n").over(upto))
-    joined = placed.join(bases, [*keys, "_bucket"])
-    first = F.col("_base") + F.col("_upto") - F.col("_n") + F.lit(1)
-    return joined.select(
+    levels = [f"_level_bucket{i}" for i in range(len(level_seconds))]
+    bucketed = readings.select(*keys, "ts", "value", *[
+        c.alias(name) for c, name in zip(time_levels(F.col("ts"), level_seconds), levels)
+    ])
+    entries = bucketed.groupBy(*keys, *levels, "ts", "value").agg(F.count(F.lit(1)).alias("_n"))
+    placed = exclusive_running(entries, keys, levels, ["ts", "value"], "_n", "sum", "_before")
+    first = F.col("_before") + F.lit(1)
+    return placed.select(
         *keys, "ts", "value", F.explode(F.sequence(first, first + F.col("_n") - F.lit(1))).alias("position")
     )
 

@@ -20,7 +20,7 @@ from plantpulse.functions.time import utc_wall_clock
 from plantpulse.operators import arrival, parse, readings as R, retention, series, windows
 from plantpulse.operators.publish import readings_as_records
 from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
-from plantpulse.session import run_dir
+from plantpulse.session import run_dir, shared_dir
 from plantpulse.sinks import tables as T
 from plantpulse.sinks.jdbc import append_raw_jdbc
 from plantpulse.sources.tables import read_table, spread
@@ -352,14 +352,28 @@ def sql_view_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(SENSOR_EVENTS_SQL)
 
 
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted readings in the columns arrival analysis needs, decoded once.
+
+    The narrow projection is checkpointed to the shared folder: later stages
+    read it several times, and a lost executor recomputes from the checkpoint
+    rather than from the JSON decode.
+    """
+    shared_dir(spark)
+    narrow = _accepted(spark, folder).select(
+        "partition", "offset", "timestamp", "machine_id", "sensor_type", "event_time", "event_ms"
+    )
+    return narrow.checkpoint(eager=True)
+
+
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted readings arriving after a window they belong to closed under the 5 s watermark."""
-    return arrival.late_readings(_accepted(spark, folder))
+    return arrival.late_readings(_arrivals(spark, folder))
 
 
 def pending_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows still open when the topic ends, with their counts."""
-    return arrival.pending_windows(_accepted(spark, folder))
+    return arrival.pending_windows(_arrivals(spark, folder))
 
 
 def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,9 +53,9 @@ def new_database(spark: SparkSession, prefix: str = "plantpulse") -> str:
     return name
 
 
-def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
-    """Names of the tables of a database (the current one by default)."""
-    return [t.name for t in spark.catalog.listTables(database)]
+def list_tables(spark: SparkSession, database: str | None = None, include_temporary: bool = True) -> list[str]:
+    """Names of the tables of a database (the current one by default), and temporary views."""
+    return [t.name for t in spark.catalog.listTables(database) if include_temporary or not t.isTemporary]
 
 
 def create_raw_table(spark: SparkSession, table: str) -> str:

@@ -37,7 +37,7 @@ def test_not_null_violation_fails_and_appends_nothing(spark, odd):
     T.append_raw(good, table)
     T.append_raw(good, table)
     assert spark.table(table).count() == 20
-    assert T.list_tables(spark, table.split(".")[0]) == ["machine_sensors"]
+    assert T.list_tables(spark, table.split(".")[0], include_temporary=False) == ["machine_sensors"]
 
 
 def test_nan_is_a_value_not_a_null(spark):
