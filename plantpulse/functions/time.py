@@ -55,25 +55,16 @@ def floor_div(numerator: Column, divisor) -> Column:
 def event_instant(text: Column) -> Column:
     """Event-time text -> instant, or null when the text is not accepted.
 
-    No zone means UTC, a date alone means midnight UTC, and digits beyond the
-    millisecond are dropped. Impossible dates (Feb 30, hour 25) give null.
+    One regular expression validates the form; the text is then parsed once
+    with optional pattern sections. No zone means UTC (an explicit +00:00 is
+    appended), a date alone means midnight UTC, and fraction digits beyond the
+    millisecond are cut before parsing. Impossible dates and times (Feb 30,
+    hour 24, second 60) give null.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_TIMESTAMP, i)
-
-    hours_minutes, seconds, fraction, zone = part(2), part(3), part(4), part(5)
-    normalised = F.concat(
-        part(1),
-        F.lit(" "),
-        F.when(hours_minutes == "", F.lit("00:00")).otherwise(hours_minutes),
-        F.lit(":"),
-        F.when(seconds == "", F.lit("00")).otherwise(seconds),
-        F.lit("."),
-        F.rpad(F.substring(fraction, 1, 3), 3, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
+    zoned = (F.length(text) > 10) & (text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"))
+    with_zone = F.when(zoned, text).otherwise(F.concat(text, F.lit("+00:00")))
+    to_millis = F.regexp_replace(F.translate(with_zone, " ", "T"), r"(\.\d{3})\d+", "$1")
     return F.when(
         text.rlike(ISO_TIMESTAMP),
-        F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss.SSSXXX")),
+        F.try_to_timestamp(to_millis, F.lit("yyyy-MM-dd['T'HH:mm[:ss][.SSS]]XXX")),
     )

@@ -40,7 +40,7 @@ def msg(**changes):
 
 
 def test_timestamp_forms(spark):
-    # Made-up messages for the test; the last seven carry bad timestamps on purpose.
+    # Made-up messages for the test; the last nine carry bad timestamps on purpose.
     bodies = [
         msg(timestamp="2025-12-07T10:23:12Z"),
         msg(timestamp="2025-12-07T10:23:12.123"),
@@ -48,6 +48,7 @@ def test_timestamp_forms(spark):
         msg(timestamp="2025-12-07"),
         msg(timestamp="2025-12-07 10:23"),
         msg(timestamp="2025-12-07T10:23:12.123999"),
+        msg(timestamp="2025-12-07T10:23:12.1234567891-05:00"),
         msg(timestamp="garbage"),
         msg(timestamp="10:23:12"),
         msg(timestamp=None),
@@ -55,13 +56,16 @@ def test_timestamp_forms(spark):
         msg(timestamp=1765102992),
         msg(timestamp="2025-02-30T10:00:00"),
         msg(timestamp="2025-12-07T10:23:12Z\n"),
+        msg(timestamp="2025-12-07T24:00:00"),
+        msg(timestamp="2025-12-07T10:23:60"),
     ]
     got = decode(spark, bodies)
     ms = [got[i].event_ms for i in range(len(bodies))]
-    assert ms[:6] == [1765102992000, 1765102992123, 1765095792000, 1765065600000, 1765102980000, 1765102992123]
-    assert ms[6:] == [None] * 7
-    assert [got[i].reason is None for i in range(6)] == [True] * 6
-    assert all(got[i].reason for i in range(6, len(bodies)))
+    assert ms[:7] == [1765102992000, 1765102992123, 1765095792000, 1765065600000, 1765102980000, 1765102992123,
+                      1765120992123]
+    assert ms[7:] == [None] * 9
+    assert [got[i].reason is None for i in range(7)] == [True] * 7
+    assert all(got[i].reason for i in range(7, len(bodies)))
     assert got[1].ts == datetime(2025, 12, 7, 10, 23, 12, 123000)
 
 
