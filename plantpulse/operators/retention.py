@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators.readings import as_instant
-from plantpulse.sinks.tables import DAY, utc_day
+from plantpulse.sinks.tables import DAY, overwrite_partitions, utc_day
 from plantpulse.functions.time import utc_wall_clock
 from plantpulse.session import shared_dir
 
@@ -69,5 +69,4 @@ def apply_retention(spark: SparkSession, table: str, now, retention: timedelta =
             # lineage first with a reliable checkpoint in the shared folder.
             shared_dir(spark)
             staged = remaining.checkpoint(eager=True)
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            staged.write.insertInto(table, overwrite=True)
+            overwrite_partitions(staged, table)

@@ -268,9 +268,8 @@ def aggregate_table_append_replay(spark: SparkSession, folder: str) -> DataFrame
     rows = windows.aggregate_table_rows(_readings(spark, folder), 60, 30)
     batch = F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date")).cast("long")
     table = T.BatchReplayTable(spark, f"{T.new_database(spark)}.sensor_aggregates", T.AGGREGATE_DDL, AGGREGATE_COLUMNS)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged = rows.withColumn("batch_id", batch)
-    staged.write.insertInto(table.table, overwrite=True)
+    T.overwrite_partitions(staged, table.table)
     last = spark.table(table.table).agg(F.max("batch_id")).first()[0]
     if last is not None:
         table.write_batch(staged.where(F.col("batch_id") == last), last)

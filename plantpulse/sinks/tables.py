@@ -9,6 +9,7 @@ partition is the catalog's own operation.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,30 @@ from plantpulse.session import run_dir
 DAY = "day"
 
 
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwriting insert replaces only the partitions it writes.
+
+    The session's previous mode is restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of `table` that `df` has rows for; others stay."""
+    with dynamic_partition_overwrite(df.sparkSession):
+        df.write.insertInto(table, overwrite=True)
+
+
 def utc_day(col) -> F.Column:
     """UTC calendar date of an instant or of a UTC wall clock."""
     return F.to_date(col)
@@ -112,8 +137,7 @@ class BatchReplayTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select(*self.columns).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.write.insertInto(self.table, overwrite=True)
+        overwrite_partitions(rows, self.table)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table).select(*self.columns)

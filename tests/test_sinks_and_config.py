@@ -57,6 +57,7 @@ def test_replayed_batch_replaces_its_own_rows(spark, sf001):
     table.write_batch(second, 1)
     table.write_batch(first, 0)  # replay after a failure
     got = table.read()
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").upper() == "STATIC"
     assert got.count() == rows.count()
     assert got.exceptAll(rows).count() == 0 and rows.exceptAll(got).count() == 0
 
