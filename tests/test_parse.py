@@ -1,4 +1,4 @@
-"""Message decoding: hand cases, a plain Python judge over whole topics, and the
+"""Message decoding: hand cases, a plain Python statement of the rule over whole topics, and the
 reference SQL."""
 
 import json
@@ -95,7 +95,7 @@ ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d+))
 NUM = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 
 
-def judge(body: bytes | None):
+def accept(body: bytes | None):
     """Plain Python statement of the acceptance rule; returns the reading or None."""
     if body is None:
         return None
@@ -136,12 +136,12 @@ def judge(body: bytes | None):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_whole_topic_matches_python_judge(spark, scale):
+def test_whole_topic_matches_python_rule(spark, scale):
     path = folder(scale)
     rows = pq.read_table(f"{path}/sensor_topic.parquet").to_pylist()
     want = {}
     for r in rows:
-        j = judge(r["value"])
+        j = accept(r["value"])
         if j is not None:
             want[(r["partition"], r["offset"])] = j
     decoded = parse.decode_records(batch.read_topic(spark, path)).collect()
