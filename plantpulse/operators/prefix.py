@@ -49,17 +49,20 @@ def exclusive_running(
     totals[-1] = df.groupBy(*keys, *levels).agg(agg(value).alias("_bucket_value"))
     for i in range(len(levels) - 2, -1, -1):
         totals[i] = totals[i + 1].groupBy(*keys, *levels[: i + 1]).agg(agg("_bucket_value").alias("_bucket_value"))
-    bases = []
+    # One small table per level: the aggregate over earlier buckets of the same
+    # parent. Coarse levels are folded into finer ones on these small tables,
+    # so the large input is joined once, on the finest bucket, whose
+    # partitioning it already has from the last window.
+    combined = None
     parents = list(keys)
     for i, level in enumerate(levels):
         group = parents + [level]
         spec = Window.partitionBy(*parents) if parents else Window
         earlier = spec.orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
-        bases.append((group, totals[i].select(*group, agg("_bucket_value").over(earlier).alias(f"_level{i}"))))
+        base = totals[i].select(*group, agg("_bucket_value").over(earlier).alias(f"_level{i}"))
+        combined = base if combined is None else base.join(combined, parents)
         parents = group
     inside = Window.partitionBy(*parents).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    result = df.withColumn("_inside", agg(value).over(inside))
-    for group, base in bases:
-        result = result.join(base, group)
+    result = df.withColumn("_inside", agg(value).over(inside)).join(combined, parents)
     parts = [F.col(f"_level{i}") for i in range(len(levels))] + [F.col("_inside")]
     return result.withColumn(out, combine(parts)).drop("_inside", *[f"_level{i}" for i in range(len(levels))])
