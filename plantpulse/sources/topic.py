@@ -49,14 +49,22 @@ def read_topic_stream(
     broker: BrokerSettings | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream from the earliest offsets; progress lives in the query's checkpoint."""
+    """The topic as a stream from the earliest offsets; progress lives in the query's checkpoint.
+
+    From a broker, each micro-batch is split into at least `min_partitions`
+    tasks (default: the cluster's cores), so a topic with few partitions is
+    still decoded by every core.
+    """
     if broker is not None and broker.bootstrap_servers:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
         reader = (
             spark.readStream.format("kafka")
             .options(**broker.kafka_options())
             .option("subscribe", broker.topic)
             .option("startingOffsets", "earliest")
+            .option("minPartitions", str(wanted))
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
