@@ -12,6 +12,11 @@ sorted in one task:
    (`plantpulse.operators.prefix`): per series over hours, per hour over
    seconds, per second over (ts, value); its copies take consecutive
    positions after it.
+3. Every entry becomes runs of at most `copies_per_task` positions (one run
+   for all but very large copy groups), and the runs are hash-partitioned by
+   series and first position before they are expanded, so a group of copies
+   holding a large share of the table is expanded by many tasks. This costs
+   one shuffle of the entries, not of the expanded rows.
 
 Sliding extrema (`sliding_extremum`) use the van Herk / Gil-Werman block
 method: positions are cut into blocks of k; the extremum of the run ending at p
@@ -31,22 +36,36 @@ from plantpulse.operators.prefix import exclusive_running, time_levels
 from plantpulse.schemas import SERIES_KEYS
 
 MICROS = 1_000_000
+# Most positions one task expands from a group of exact copies.
+COPIES_PER_TASK = 1_000_000
 
 
 def number_readings(
-    readings: DataFrame, level_seconds: tuple[int, ...] = (3600, 1), keys: list[str] | None = None
+    readings: DataFrame,
+    level_seconds: tuple[int, ...] = (3600, 1),
+    keys: list[str] | None = None,
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """(keys..., ts, value, position): each reading with its 1-based position in its series."""
+    if copies_per_task < 1:
+        raise ValueError("copies_per_task must be at least 1")
     keys = keys or SERIES_KEYS
     levels = [f"_level_bucket{i}" for i in range(len(level_seconds))]
     bucketed = readings.select(*keys, "ts", "value", *[
         c.alias(name) for c, name in zip(time_levels(F.col("ts"), level_seconds), levels)
     ])
     entries = bucketed.groupBy(*keys, *levels, "ts", "value").agg(F.count(F.lit(1)).alias("_n"))
-    placed = exclusive_running(entries, keys, levels, ["ts", "value"], "_n", "sum", "_before")
-    first = F.col("_before") + F.lit(1)
-    return placed.select(
-        *keys, "ts", "value", F.explode(F.sequence(first, first + F.col("_n") - F.lit(1))).alias("position")
+    placed = exclusive_running(entries, keys, levels, ["ts", "value"], "_n", "sum", "_before").select(
+        *keys, "ts", "value", (F.col("_before") + F.lit(1)).alias("_first"), (F.col("_before") + F.col("_n")).alias("_last")
+    )
+    # Runs of at most copies_per_task positions: a copy group of n rows gives
+    # ceil(n / copies_per_task) runs, and the shuffle spreads their expansion.
+    step = F.lit(copies_per_task).cast("long")
+    runs = placed.select(
+        *keys, "ts", "value", "_last", F.explode(F.sequence(F.col("_first"), F.col("_last"), step)).alias("_first")
+    ).select(*keys, "ts", "value", "_first", F.least(F.col("_first") + step - F.lit(1), F.col("_last")).alias("_last"))
+    return runs.repartition(*keys, "_first").select(
+        *keys, "ts", "value", F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("position")
     )
 
 

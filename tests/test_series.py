@@ -57,6 +57,23 @@ def test_positions_are_one_to_n_in_series_order(spark):
         assert order == sorted(order)
 
 
+@pytest.mark.parametrize("copies_per_task", [1, 2, 3, 10])
+def test_large_copy_groups_are_numbered_in_runs(spark, copies_per_task):
+    rows = [("M", "t", "p", "s", float(i % 3), T0 + timedelta(seconds=i // 4)) for i in range(40)]
+    rows += [("M", "t", "p", "s", 1.0, T0 + timedelta(seconds=3))] * 25
+    rows += [("M", "t", "p", "s", float("nan"), T0 + timedelta(seconds=3))] * 7
+    rows += [("M", "t", "p", "Temp ", 2.0, T0)] * 11
+    src = spark.createDataFrame(rows, RAW_READING)
+
+    def numbered(df):
+        return sorted((r.sensor_type, r.ts, repr(r.value), r.position) for r in df.collect())
+
+    got = numbered(series.number_readings(src, copies_per_task=copies_per_task))
+    assert got == numbered(series.number_readings(src))
+    for sensor, n in [("s", 72), ("Temp ", 11)]:
+        assert sorted(p for s, _, _, p in got if s == sensor) == list(range(1, n + 1))
+
+
 def test_table_form_equals_array_form(spark):
     pos = series.number_readings(readings(spark, n=400))
     arrays = pos.groupBy("machine_id", "sensor_type").agg(
