@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plantpulse.llm.decontaminate import benchmark_hits
 from plantpulse.llm.jaccard_join import jaccard_groups
 from plantpulse.llm.line_dedup import remove_boilerplate
+from plantpulse.llm.quality_rules import judge_documents
 from plantpulse.llm.source_mix import mix_sources
 from plantpulse.sources.tables import read_table
 
@@ -34,3 +35,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 90 % of their three-word shingles."""
     return jaccard_groups(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the verdict on every document; documents labelled good are the trusted text."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return judge_documents(read_table(spark, folder, "documents"), trusted)
