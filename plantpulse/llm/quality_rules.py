@@ -23,7 +23,7 @@ REPEAT_WINDOW = 5
 #: Trusted documents that the target distribution is estimated from, at most.
 TRUSTED_DOCUMENTS = 5000
 #: Mean log-likelihood ratio below which a document is dropped.
-LEAST_RATIO = -0.11
+LEAST_RATIO = -0.4
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -80,11 +80,15 @@ def bucket_counts(docs: DataFrame, name: str) -> DataFrame:
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with an array: for each bucket, log p(bucket | trusted) - log p(bucket | corpus), smoothed by one."""
+    """One row with an array: for each bucket, log p(bucket | trusted) - log p(bucket | corpus).
+
+    The trusted distribution is smoothed towards the corpus, as if BUCKETS more
+    words of the corpus were trusted, so a small trusted set judges mildly."""
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counts = every.join(bucket_counts(docs, "raw"), "bucket", "left").join(bucket_counts(trusted, "target"), "bucket", "left").fillna(0)
     totals = counts.agg(F.collect_list(F.struct("bucket", "raw", "target")).alias("c"), F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
-    ratio = lambda e: F.log((e["target"] + 1) / (F.col("targets") + BUCKETS)) - F.log((e["raw"] + 1) / (F.col("raws") + BUCKETS))
+    corpus = lambda e: (e["raw"] + 1) / (F.col("raws") + BUCKETS)
+    ratio = lambda e: F.log((e["target"] / corpus(e) + BUCKETS) / (F.col("targets") + BUCKETS))
     return totals.select(F.transform(F.array_sort("c"), ratio).alias("ratios"))
 
 

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.decontaminate import benchmark_hits
+from plantpulse.llm.html_text import extract_pages
 from plantpulse.llm.jaccard_join import jaccard_groups
 from plantpulse.llm.line_dedup import remove_boilerplate
+from plantpulse.llm.quality_model import LEAST_SCORE, score, train
 from plantpulse.llm.quality_rules import judge_documents
 from plantpulse.llm.source_mix import mix_sources
+from plantpulse.llm.substring_dedup import remove_repeats
+from plantpulse.llm.token_counts import read_vocabulary, section_tokens
 from plantpulse.sources.tables import read_table
 
 
@@ -41,3 +45,28 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the verdict on every document; documents labelled good are the trusted text."""
     trusted = read_table(spark, folder, "labels").where("quality = 1")
     return judge_documents(read_table(spark, folder, "documents"), trusted)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score by a model that never saw the fifth of documents held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train(docs, labels.where(~held_out).withColumnRenamed("quality", "label"))
+    scored = score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its paragraphs; the vocabulary lies in the folder TOKENIZER_DIR names."""
+    return section_tokens(read_table(spark, folder, "documents"), read_vocabulary())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without any byte of a 200-byte passage that occurs elsewhere."""
+    kept = remove_repeats(read_table(spark, folder, "documents"), least=200, keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
