@@ -199,21 +199,18 @@ def _join(width: int, percent: int):
     return run
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, text, ...) -> (doc_id, n_shingles, component_id), one row per row.
+def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` as (doc_id, row_key, n_shingles, set_key), and (set_key, component, first) of the distinct sets.
 
-    Words are split at white space, A-Z lower-cased. Two documents are linked
-    when `percent` of the union of their distinct `width`-word shingles is in
-    both; component_id is the smallest doc_id reachable by links. A text of
-    fewer words is one shingle; null texts and texts without words have none
-    and are linked with nothing. Repeated rows are linked like any copies. A
-    null doc_id gives its group's smallest id, or null if there is none.
+    `component` is equal for all sets linked directly or through others;
+    `first` is the set's row with the smallest doc_id, null ids last.
     """
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100")
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     described = saved(docs.mapInArrow(_describe(width), "doc_id long, row_key long, n_shingles long, set_key long"), "shingle-sets")
-    sets = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    sets = described.where("set_key is not null").groupBy("set_key").agg(first)
     hints = docs.mapInArrow(_hints(width, percent), "part long, set_key long")
     by_part = "min(set_key) over (partition by part order by set_key rows between unbounded preceding and current row)"
     coarse = connected_components(hints.selectExpr("set_key as a", f"{by_part} as b"))
@@ -223,12 +220,37 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     dealt = (
         coarse.withColumnRenamed("node", "set_key").join(sizes, "component").join(sets, "set_key")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
-        .select("row_key", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("task"))
+        .select("first.row_key", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("task"))
     )
     texts = docs.select("row_key", "text").join(dealt, "row_key").select("task", "text")
     links = texts.repartition("task").sortWithinPartitions("task").mapInArrow(_join(width, percent), "a long, b long")
-    final = connected_components(links).join(sets.select(F.col("set_key").alias("node"), "doc_id"), "node")
-    smallest = final.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = final.join(smallest, "component").select(F.col("node").alias("set_key"), "component_id")
-    classes = sets.join(linked, "set_key", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("class_id"))
-    return described.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("component_id"))
+    final = connected_components(links).withColumnRenamed("node", "set_key")
+    return described, sets.join(final, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("component"), "first")
+
+
+def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, text, ...) -> (doc_id, n_shingles, component_id), one row per row.
+
+    Words are split at white space, A-Z lower-cased. Two documents are linked
+    when `percent` of the union of their distinct `width`-word shingles is in
+    both; component_id is the smallest doc_id reachable by links. A text of
+    fewer words is one shingle; null texts and texts without words have none
+    and are linked with nothing. Repeated rows are linked like any copies. A
+    null doc_id gives its group's smallest id, or null if there is none.
+    """
+    described, classes = _classes(docs, width, percent)
+    smallest = classes.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    classes = classes.join(smallest, "component").select("set_key", "component_id")
+    return described.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` with the smallest doc_id of their group of linked documents.
+
+    Groups are those of `jaccard_groups`. Documents without words are linked
+    with nothing and stay. Rows equal in doc_id and text are one row.
+    """
+    described, classes = _classes(docs, width, percent)
+    kept = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.row_key").unionByName(described.where("set_key is null").select("row_key"))
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    return keyed.dropDuplicates(["_row_key"]).join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_semi").select(*docs.columns)

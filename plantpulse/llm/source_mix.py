@@ -20,6 +20,11 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.05), 1 - F.try_divide(F.lit(8.0) * marks, F.length(text)))
 
 
+def row_key() -> Column:
+    """A hash of what tells rows apart; a missing source differs from an empty one."""
+    return F.xxhash64("doc_id", "text", F.col("source").isNull(), "source")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_epochs: float) -> DataFrame:
     """(source, source_size) -> with rank, weight and target.
 
@@ -55,7 +60,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     uniform = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
     sized = saved(
         docs.select(
-            "doc_id", "source", F.xxhash64("doc_id", "text").alias("row_key"),
+            "doc_id", "source", row_key().alias("row_key"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             (-F.log(uniform) / F.coalesce(text_quality(F.col("text")), F.lit(0.05))).alias("key"),
         ).withColumn("step", F.floor((1 - F.exp(-F.col("key"))) * STEPS)),
@@ -83,3 +88,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     partly = placed.where("step = cut").withColumn("chosen", middle <= F.col("budget"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.col("chosen").cast("long")).otherwise(0)
     return whole.unionByName(partly).withColumn("copies", copies).select("row_key", "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: float = 2.0, seed: int = 7) -> DataFrame:
+    """The mix itself: `docs` with a row for each copy that `mix_sources` takes, numbered from 1 by a column `epoch`.
+
+    Rows equal in doc_id, text and source are read as one row that is taken as
+    often as all of them together.
+    """
+    taken = mix_sources(docs, weights, share, most_epochs, seed).groupBy("row_key").agg(F.sum("copies").alias("epochs")).where("epochs > 0")
+    keyed = docs.drop("epoch").withColumn("_row_key", row_key()).dropDuplicates(["_row_key"])
+    epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_epochs"))).alias("epoch")
+    return keyed.join(taken.toDF("_row_key", "_epochs"), "_row_key").select(*keyed.drop("_row_key").columns, epochs)
