@@ -80,10 +80,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         .select("t.source", F.col("s.step").alias("cut"), "before")
     )
     plan = targets.alias("t").join(cut.alias("s"), same_source, "left").select("t.*", F.coalesce("cut", F.lit(STEPS + 1)).alias("cut"), "before")
-    placed = sized.alias("s").join(plan.alias("t"), same_source).select("s.*", "source_size", "target", "epochs", "budget", "cut", "before")
+    # documents meet their source's plan by step as well, so that a source of very many documents is spread
+    by_steps = steps.alias("s").join(plan.alias("t"), same_source).select("t.*", "s.step")
+    placed = sized.alias("s").join(by_steps.alias("t"), same_source & (F.col("s.step") == F.col("t.step"))).select("s.*", "source_size", "target", "epochs", "budget", "cut", "before")
 
     whole = placed.where("step <> cut").withColumn("chosen", F.col("step") < F.col("cut"))
-    in_cut = Window.partitionBy("source").orderBy("key", "row_key").rowsBetween(Window.unboundedPreceding, 0)
+    in_cut = Window.partitionBy("source", "step").orderBy("key", "row_key").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("before") + F.sum("size").over(in_cut) - F.col("size") / 2
     partly = placed.where("step = cut").withColumn("chosen", middle <= F.col("budget"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.col("chosen").cast("long")).otherwise(0)
