@@ -11,7 +11,7 @@ from plantpulse.llm.text_arrays import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Steps of the priority scale; budgets are first cut by step, then inside the one step they fall into.
-STEPS = 1 << 16
+STEPS = 1 << 12
 
 
 def text_quality(text: Column) -> Column:
@@ -66,10 +66,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         ).withColumn("step", F.floor((1 - F.exp(-F.col("key"))) * STEPS)),
         "mix-sizes",
     )
-    steps = sized.groupBy("source", "step").agg(F.sum("size").alias("step_size"))
+    steps = saved(sized.groupBy("source", "step").agg(F.sum("size").alias("step_size")), "mix-steps")
     targets = source_targets(steps.groupBy("source").agg(F.sum("step_size").alias("source_size")), weights, share, most_epochs)
     targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-    targets = targets.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
+    targets = saved(targets.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-targets")
 
     by_step = Window.partitionBy("source").orderBy("step")
     before = F.sum("step_size").over(by_step) - F.col("step_size")
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         .where("before <= budget and budget < before + step_size")
         .select("t.source", F.col("s.step").alias("cut"), "before")
     )
-    plan = targets.alias("t").join(cut.alias("s"), same_source, "left").select("t.*", F.coalesce("cut", F.lit(STEPS + 1)).alias("cut"), "before")
+    plan = saved(targets.alias("t").join(cut.alias("s"), same_source, "left").select("t.*", F.coalesce("cut", F.lit(STEPS + 1)).alias("cut"), "before"), "mix-plan")
     # documents meet their source's plan by step as well, so that a source of very many documents is spread
     by_steps = steps.alias("s").join(plan.alias("t"), same_source).select("t.*", "s.step")
     placed = sized.alias("s").join(by_steps.alias("t"), same_source & (F.col("s.step") == F.col("t.step"))).select("s.*", "source_size", "target", "epochs", "budget", "cut", "before")
