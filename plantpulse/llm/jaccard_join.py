@@ -28,6 +28,8 @@ from plantpulse.llm.text_arrays import (
 SLICE_SETS = 50_000
 #: Parts may be empty in both sets of a pair, which is no hint. With few parts that matters, and the set is dealt anew.
 FEW_PARTS, DEALS = 16, 8
+#: Parts of neighbouring texts that are held in memory to send equal ones once.
+HELD_PARTS = 1 << 18
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -78,32 +80,39 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _tied(parts: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
+    """(part, set), each part once; further sets with it are tied to the first by a part of their own."""
+    part, owner = np.concatenate(parts), np.repeat(np.array(keys, np.int64), [len(p) for p in parts])
+    order = np.argsort(part, kind="stable")
+    part, owner = part[order], owner[order]
+    head = np.concatenate(([True], part[1:] != part[:-1]))
+    leader = owner[head][np.cumsum(head) - 1]
+    tied = owner != leader
+    ties = np.unique(np.stack([owner[tied], leader[tied]]), axis=1)
+    tie = mixed(ties[0].view(U) * U(3) + mixed(ties[1].view(U)))
+    return pa.record_batch([np.concatenate([part[head], tie, tie]).view(np.int64), np.concatenate([owner[head], ties[0], ties[1]])], names=["part", "set_key"])
+
+
 def _hints(width: int, percent: int):
     """Batches of texts -> (part, set): sets that may be linked have a part in common.
 
-    Within a batch each part is sent once; further sets with it are tied to
-    the first by a part of their own, so that a part common to very many sets
-    sends few rows.
+    Equal parts of neighbouring texts are sent once, so that a part common to
+    very many sets sends few rows.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, keys, size = [], [], 0
         for batch in batches:
-            parts, sizes, keys = [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 if len(shingles):
                     parts.append(part_keys(shingles, percent))
-                    sizes.append(len(parts[-1]))
                     keys.append(set_key(shingles))
-            if not parts:
-                continue
-            part, owner = np.concatenate(parts), np.repeat(np.array(keys, np.int64), sizes)
-            order = np.argsort(part, kind="stable")
-            part, owner = part[order], owner[order]
-            head = np.concatenate(([True], part[1:] != part[:-1]))
-            leader = owner[head][np.cumsum(head) - 1]
-            ties = np.unique(np.stack([owner, leader])[:, owner != leader], axis=1)
-            tie = mixed(ties[0].view(U) * U(3) + mixed(ties[1].view(U)))
-            yield pa.record_batch([np.concatenate([part[head], tie, tie]).view(np.int64), np.concatenate([owner[head], ties[0], ties[1]])], names=["part", "set_key"])
+                    size += len(parts[-1])
+                if size >= HELD_PARTS:
+                    yield _tied(parts, keys)
+                    parts, keys, size = [], [], 0
+        if parts:
+            yield _tied(parts, keys)
 
     return run
 

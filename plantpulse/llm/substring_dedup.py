@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from plantpulse.llm.text_arrays import U, mixed, running_hash, saved, span_hash, text_blocks, whole_groups
 
+#: Bytes of text in which repeated runs are settled before the shuffle.
+RUN_BLOCK_BYTES = 2 << 20
 #: Bytes of an anchor.
 ANCHOR = 32
 RUN_SCHEMA = "anchor long, content long, row_key long, low int, high int, copies int, first boolean"
@@ -60,7 +62,7 @@ def _runs(least: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("row_key").to_numpy()
-            for first, _, data, offsets in text_blocks(batch.column("text")):
+            for first, _, data, offsets in text_blocks(batch.column("text"), RUN_BLOCK_BYTES):
                 if len(data) < least:
                     continue
                 runs = find_runs(data, offsets, least)

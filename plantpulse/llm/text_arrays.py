@@ -1,6 +1,6 @@
 """Word boundaries and rolling hashes over whole Arrow text columns at once.
 
-Texts are read as UTF-8 bytes in blocks of a few megabytes; a text longer than
+Texts are read as UTF-8 bytes in blocks of a quarter megabyte; a text longer than
 a block is a block of its own, so memory follows the longest text. Hashes are
 64 bits wide and depend on the bytes alone, not on the block or the machine.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from plantpulse.session import run_dir
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 U = np.uint64
 
@@ -101,7 +101,7 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least_bytes: int = 8 * BLOCK_BYTES) -> Iterator[pa.Table]:
     """Join batches sorted by `key` into tables of one or more complete groups."""
     held: list[pa.RecordBatch] = []
     size = 0
