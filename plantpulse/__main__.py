@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--out", required=True)
     ingest.add_argument("--continuous", action="store_true")
     ingest.add_argument("--interval", default="10 seconds")
+    ingest.add_argument("--max-files", type=int, help="files of a stored topic in one micro-batch, at most")
+    ingest.add_argument("--max-records", type=int, default=10_000_000, help="records of a broker's topic in one micro-batch, at most")
     backfill = sub.add_parser("backfill", help="reprocess the whole topic as a batch")
     backfill.add_argument("--folder", required=True)
     retention = sub.add_parser("retention", help="apply the 90-day policy to a raw table")
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         paths = jobs.IngestPaths(f"{out}/raw", f"{out}/quarantine", f"{out}/aggregates", f"{out}/checkpoints")
         trigger = jobs.Trigger(available_now=not args.continuous, interval=args.interval)
         queries = jobs.start_ingest_job(
-            spark, paths, args.topic_folder, broker_from_env(), trigger, database_from_env()
+            spark, paths, args.topic_folder, broker_from_env(), trigger, database_from_env(), args.max_files, args.max_records
         )
         if args.continuous:
             spark.streams.awaitAnyTermination()

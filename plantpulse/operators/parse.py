@@ -8,7 +8,11 @@ Everything else is rejected with the first failed check as the reason.
 
 The text is parsed once into a Variant (`try_parse_json`), which keeps JSON
 types, so numbers, numeric strings, booleans and nulls are told apart exactly;
-all work stays in the JVM and is a per-record projection with no shuffle.
+all work stays in the JVM and is a per-record projection with no shuffle. The
+parser stops after the first JSON value. The text is therefore parsed as the
+first element of an array whose second element is a hash of the text: only if
+the text is one whole value does the hash come next. An object with a repeated
+key is not accepted.
 """
 
 from __future__ import annotations
@@ -21,8 +25,8 @@ from plantpulse.schemas import MESSAGE, RAW_COLUMNS
 from plantpulse.sources.topic import utf8_text
 
 # Numeric text accepted for `value`: optional sign, digits, optional fraction
-# and exponent.
-NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# and exponent; ".5" and "5." are no such text.
+NUMERIC_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # Reasons, in the order the checks are made.
 TOMBSTONE = "tombstone"
@@ -40,8 +44,8 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _FIELDS = MESSAGE.fieldNames()
 
 
-def _field(message: Column, name: str) -> Column:
-    return F.variant_get(message, f"$.{name}", "variant")
+def _field(parsed: Column, name: str) -> Column:
+    return F.variant_get(parsed, f"$[0].{name}", "variant")
 
 
 def _json_type(value: Column) -> Column:
@@ -61,37 +65,39 @@ def decode_records(records: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         raw.alias("raw"),
-        F.try_parse_json(raw).alias("_msg"),
+        F.xxhash64(raw).alias("_end"),
+        F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]"))).alias("_parsed"),
     )
-    msg = F.col("_msg")
+    msg = F.col("_parsed")
     typed = staged.select(
         "*",
-        _json_type(msg).alias("_msg_type"),
+        _json_type(F.variant_get(msg, "$[0]", "variant")).alias("_msg_type"),
+        (F.try_variant_get(msg, "$[1]", "bigint") == F.col("_end")).alias("_whole"),
         _json_type(_field(msg, "machine_id")).alias("_id_type"),
         _json_type(_field(msg, "sensor_type")).alias("_sensor_type"),
         _json_type(_field(msg, "value")).alias("_value_type"),
         _json_type(_field(msg, "timestamp")).alias("_ts_type"),
-        F.try_variant_get(msg, "$.value", "string").alias("_value_text"),
+        F.try_variant_get(msg, "$[0].value", "string").alias("_value_text"),
         F.when(
-            _json_type(_field(msg, "timestamp")) == "STRING", F.try_variant_get(msg, "$.timestamp", "string")
+            _json_type(_field(msg, "timestamp")) == "STRING", F.try_variant_get(msg, "$[0].timestamp", "string")
         ).alias("timestamp_text"),
     )
     value_is_number = F.col("_value_type").rlike(_NUMBER_TYPES)
     value_is_numeric_text = (F.col("_value_type") == "STRING") & F.col("_value_text").rlike(NUMERIC_TEXT)
-    value = F.when(value_is_number | value_is_numeric_text, F.try_variant_get(msg, "$.value", "double"))
+    value = F.when(value_is_number | value_is_numeric_text, F.try_variant_get(msg, "$[0].value", "double"))
     decoded = typed.select(
         "*",
-        F.try_variant_get(msg, "$.machine_id", "string").alias("machine_id"),
-        F.try_variant_get(msg, "$.machine_type", "string").alias("machine_type"),
-        F.try_variant_get(msg, "$.location", "string").alias("location"),
-        F.try_variant_get(msg, "$.sensor_type", "string").alias("sensor_type"),
+        F.try_variant_get(msg, "$[0].machine_id", "string").alias("machine_id"),
+        F.try_variant_get(msg, "$[0].machine_type", "string").alias("machine_type"),
+        F.try_variant_get(msg, "$[0].location", "string").alias("location"),
+        F.try_variant_get(msg, "$[0].sensor_type", "string").alias("sensor_type"),
         value.alias("value"),
         event_instant(F.col("timestamp_text")).alias("event_time"),
     )
     value_col = F.col("value")
     reason = (
         F.when(F.col("raw").isNull(), F.lit(TOMBSTONE))
-        .when(msg.isNull(), F.lit(NOT_JSON))
+        .when(~F.coalesce(F.col("_whole"), F.lit(False)), F.lit(NOT_JSON))
         .when(~F.col("_msg_type").startswith("OBJECT"), F.lit(NOT_OBJECT))
         .when(F.coalesce(F.col("_id_type") != "STRING", F.lit(True)), F.lit(BAD_MACHINE_ID))
         .when(F.coalesce(F.col("_sensor_type") != "STRING", F.lit(True)), F.lit(BAD_SENSOR_TYPE))
@@ -138,19 +144,15 @@ def raw_rows(decoded: DataFrame) -> DataFrame:
 
 
 def strict_readings(decoded: DataFrame) -> DataFrame:
-    """Accepted readings, but the job fails on the first rejected record.
+    """Accepted readings, but the job fails if any record is rejected.
 
-    The check is part of the same projection, so a failing job has produced no
-    rows for any sink.
+    The first rejected record of the whole input is looked up before any row is
+    released, so a failing job has produced no rows for any sink.
     """
-    checked = decoded.select(
-        "*",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("rejected record at partition "), F.col("partition").cast("string"),
-                                   F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason"))),
-        ).alias("_check"),
-    )
+    first = decoded.where(F.col("reason").isNotNull()).agg(F.min(F.struct("partition", "offset", "reason")).alias("r"))
+    problem = first.select(F.format_string("rejected record at partition %d offset %d: %s", "r.partition", "r.offset", "r.reason").alias("problem"), F.col("r").isNotNull().alias("found"))
+    problem = problem.select(F.when(F.col("found"), F.col("problem"))).scalar()
+    checked = decoded.select("*", F.when(problem.isNotNull(), F.raise_error(problem)).alias("_check"))
     return checked.where(F.col("_check").isNull()).drop("_check").transform(accepted_readings)
 
 

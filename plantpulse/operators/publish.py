@@ -25,10 +25,10 @@ def readings_as_records(readings: DataFrame, topic: str) -> DataFrame:
         "location",
         "sensor_type",
         rounded.alias("value"),
-        F.date_format(utc_wall_clock(F.col("ts")), TIMESTAMP_TEXT).alias("timestamp"),
+        utc_wall_clock(F.col("ts")).alias("timestamp"),
     )
     return readings.select(
         F.lit(None).cast("binary").alias("key"),
-        F.to_json(message, {"ignoreNullFields": "false"}).alias("value"),
+        F.to_json(message, {"ignoreNullFields": "false", "timestampNTZFormat": TIMESTAMP_TEXT}).alias("value"),
         F.lit(topic).alias("topic"),
     )

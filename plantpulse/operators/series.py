@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.functions.time import floor_div
+from plantpulse.functions.time import floor_div, utc_wall_clock
 from plantpulse.operators.prefix import exclusive_running, time_levels
 from plantpulse.schemas import SERIES_KEYS
 
@@ -69,13 +69,12 @@ def number_readings(
     )
 
 
-def sliding_extremum(positions: DataFrame, k: int, kind: str = "min", keys: list[str] | None = None) -> DataFrame:
-    """(keys..., position, ts, sliding_<kind>) for every position p >= k."""
+def sliding_extremum(positions: DataFrame, k: int, *kinds: str, keys: list[str] | None = None) -> DataFrame:
+    """(keys..., position, ts, sliding_<kind>...) for every position p >= k; kinds are "min" and "max"."""
     if k < 1:
         raise ValueError("k must be at least 1")
     keys = keys or SERIES_KEYS
-    agg = {"min": F.min, "max": F.max}[kind]
-    combine = {"min": F.least, "max": F.greatest}[kind]
+    agg, combine = {"min": F.min, "max": F.max}, {"min": F.least, "max": F.greatest}
     block = floor_div(F.col("position") - F.lit(1), k)
     copies = positions.select(
         *keys, "ts", "value", "position", block.alias("_own"),
@@ -83,21 +82,20 @@ def sliding_extremum(positions: DataFrame, k: int, kind: str = "min", keys: list
     is_own = F.col("_block") == F.col("_own")
     part = Window.partitionBy(*keys, "_block")
     running = Window.unboundedPreceding, Window.currentRow
-    with_suffix = copies.withColumn(
-        "_suffix", agg(F.when(~is_own, F.col("value"))).over(part.orderBy(F.desc("position")).rowsBetween(*running))
-    )
+    later = part.orderBy(F.desc("position")).rowsBetween(*running)
+    with_suffix = copies.select("*", *[agg[x](F.when(~is_own, F.col("value"))).over(later).alias(f"_suffix_{x}") for x in kinds])
     ordered = part.orderBy("position")
     with_prefix = with_suffix.select(
         "*",
-        agg(F.when(is_own, F.col("value"))).over(ordered.rowsBetween(*running)).alias("_prefix"),
-        F.lag("_suffix", k - 1).over(ordered).alias("_partner"),
-    )
-    result = F.when(F.pmod(F.col("position"), F.lit(k)) == 0, F.col("_prefix")).otherwise(
-        combine(F.col("_partner"), F.col("_prefix"))
-    )
-    return with_prefix.where(is_own & (F.col("position") >= k)).select(
-        *keys, "position", "ts", result.alias(f"sliding_{kind}")
+        *[agg[x](F.when(is_own, F.col("value"))).over(ordered.rowsBetween(*running)).alias(f"_prefix_{x}") for x in kinds],
+        *[F.lag(f"_suffix_{x}", k - 1).over(ordered).alias(f"_partner_{x}") for x in kinds],
     )
+    whole_block = F.pmod(F.col("position"), F.lit(k)) == 0
+    results = [
+        F.when(whole_block, F.col(f"_prefix_{x}")).otherwise(combine[x](F.col(f"_partner_{x}"), F.col(f"_prefix_{x}"))).alias(f"sliding_{x}")
+        for x in kinds
+    ]
+    return with_prefix.where(is_own & (F.col("position") >= k)).select(*keys, "position", "ts", *results)
 
 
 def sliding_extremum_frame(positions: DataFrame, k: int, kind: str = "min", keys: list[str] | None = None) -> DataFrame:
@@ -130,3 +128,33 @@ def bucket_averages(readings: DataFrame, window_seconds: int = 60, keys: list[st
     seconds = floor_div(F.unix_micros(F.col("ts")), MICROS)
     window_id = floor_div(seconds, window_seconds)
     return readings.groupBy(*keys, window_id.alias("window_id")).agg(F.avg("value").alias("avg_value"))
+
+
+def reporting_sessions(readings: DataFrame, pause_seconds: int = 60) -> DataFrame:
+    """One row per uninterrupted stretch of a series: readings less than `pause_seconds` apart.
+
+    Readings in the same interval of that length always belong together, so
+    they are summed up first, and only one row per interval with readings is
+    put in order. `silent_ms` is the time since the stretch before.
+    """
+    interval = floor_div(F.unix_micros("ts"), pause_seconds * MICROS)
+    figures = [F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high")]
+    parts = readings.groupBy(*SERIES_KEYS, interval.alias("interval")).agg(*figures)
+    ordered = Window.partitionBy(*SERIES_KEYS).orderBy("interval")
+    silent = F.unix_micros("first") - F.unix_micros(F.lag("last").over(ordered))
+    parts = parts.withColumn("silent", silent).withColumn("starts", F.coalesce(F.col("silent") >= pause_seconds * MICROS, F.lit(True)))
+    parts = parts.withColumn("session", F.sum(F.col("starts").cast("long")).over(ordered))
+    return parts.groupBy(*SERIES_KEYS, "session").agg(
+        utc_wall_clock(F.min("first")).alias("session_start"), utc_wall_clock(F.max("last")).alias("session_end"),
+        F.sum("n").alias("reading_count"), (F.sum("total") / F.sum("n")).alias("avg_value"), F.min("low").alias("min_value"), F.max("high").alias("max_value"),
+        floor_div(F.max(F.when(F.col("starts"), F.col("silent"))), 1000).alias("silent_ms"),
+    ).drop("session")
+
+
+def outliers(readings: DataFrame, limit: float = 4.0) -> DataFrame:
+    """Readings more than `limit` standard deviations from their series' mean; only finite values count."""
+    finite = readings.where(~F.isnan("value") & (F.abs("value") < float("inf")))
+    usual = finite.groupBy(*SERIES_KEYS).agg(F.avg("value").alias("series_mean"), F.stddev_samp("value").alias("series_sd")).where("series_sd > 0")
+    score = ((F.col("value") - F.col("series_mean")) / F.col("series_sd")).alias("score")
+    scored = finite.join(usual, SERIES_KEYS).select(*SERIES_KEYS, utc_wall_clock(F.col("ts")).alias("ts"), "value", "series_mean", "series_sd", score)
+    return scored.where(F.abs("score") > limit)

@@ -144,3 +144,25 @@ def stream_aggregate_table_rows(
     if tagged:
         return both.select("window_kind", *AGGREGATE_COLUMNS)
     return both.select(*AGGREGATE_COLUMNS)
+
+
+def roll_up(aggregates: DataFrame, size_seconds: int = 60) -> DataFrame:
+    """Hourly, daily and monthly figures from the rows of the aggregate table alone.
+
+    Windows that start on a multiple of their size cover each reading once.
+    The table holds each of them twice, as a tumbling and as a hopping row, so
+    counts and sums are halved. Days and months are summed up from hours.
+    """
+    start = F.col("window_start")
+    second_of_day = F.hour(start) * 3600 + F.minute(start) * 60 + F.second(start).cast("int")
+    figures = [F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+    period = lambda at, day, hour: F.make_timestamp_ntz(F.year(at), F.month(at), day, hour, F.lit(0), F.lit(0))
+    hours = aggregates.where(second_of_day % size_seconds == 0).groupBy(period(start, F.day(start), F.hour(start)).alias("hour"), *SERIES_KEYS).agg(
+        (F.sum(F.col("avg_value") * F.col("reading_count")) / 2).alias("total"), (F.sum("reading_count") / 2).cast("long").alias("n"), *figures
+    )
+    hour = F.col("hour")
+    periods = {"hour": hour, "day": period(hour, F.day(hour), F.lit(0)), "month": period(hour, F.lit(1), F.lit(0))}
+    levels = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), at.alias("period_start")) for level, at in periods.items()]))
+    return hours.select("*", levels.alias("p")).groupBy("p.level", "p.period_start", *SERIES_KEYS).agg(
+        (F.sum("total") / F.sum("n")).alias("avg_value"), *figures, F.sum("n").alias("reading_count")
+    )

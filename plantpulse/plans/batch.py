@@ -103,6 +103,31 @@ def sliding_max_rows_hour(spark: SparkSession, folder: str) -> DataFrame:
     return series.sliding_extremum(_positions(spark, folder), SLIDING_K_HOUR, "max")
 
 
+def _logger_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "logger_readings").select(*RAW_COLUMNS)
+
+
+def sliding_rows_long_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding minimum and maximum over runs of 3600 readings of the fast data loggers."""
+    positions = series.number_readings(_logger_readings(spark, folder)).withColumn("ts", utc_wall_clock(F.col("ts")))
+    return series.sliding_extremum(positions, SLIDING_K_HOUR, "min", "max")
+
+
+def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each fast logger's sensor was reporting, and how long it was silent before."""
+    return series.reporting_sessions(_logger_readings(spark, folder))
+
+
+def outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings over four standard deviations from what their machine's sensor reports."""
+    return series.outliers(_readings(spark, folder))
+
+
+def aggregate_table_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly, daily and monthly figures from the aggregate table, which outlives the raw readings."""
+    return windows.roll_up(windows.aggregate_table_rows(_readings(spark, folder), 60, 30))
+
+
 def chunk_average_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Means of consecutive chunks of 60 readings per machine and sensor."""
     return series.chunk_averages(_positions(spark, folder), CHUNK)
@@ -309,9 +334,12 @@ def _land_topic(spark: SparkSession, folder: str) -> tuple[str, str, str]:
     raw = T.create_raw_table(spark, f"{database}.machine_sensors")
     quarantine = f"{database}.quarantine"
     spark.sql(f"CREATE TABLE {quarantine} (partition INT, offset BIGINT, raw STRING, reason STRING) USING parquet")
+    staged = run_dir(spark, "decoded-topic")
     decoded = _decoded(spark, folder)
-    T.append_raw(parse.raw_rows(decoded), raw)
-    parse.rejected_records(decoded).select(*QUARANTINE_COLUMNS).write.insertInto(quarantine)
+    decoded.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(staged)
+    decoded = spark.read.schema(decoded.schema.add("accepted", "boolean")).parquet(staged)
+    T.append_raw(parse.raw_rows(decoded.where("accepted")), raw)
+    parse.rejected_records(decoded.where("not accepted")).select(*QUARANTINE_COLUMNS).write.insertInto(quarantine)
     return database, raw, quarantine
 
 

@@ -208,3 +208,34 @@ GROUP BY s, machine_id, sensor_type
 RAW_READINGS_FROM_TOPIC_WITH_DAY = f"""
 SELECT *, CAST(ts AS DATE) AS day FROM ({RAW_READINGS_FROM_TOPIC})
 """
+
+LONG_SERIES_SLIDING_ROWS = """
+SELECT machine_id, sensor_type, position, make_timestamp(epoch_us(ts)) AS ts, min(value) OVER run AS sliding_min, max(value) OVER run AS sliding_max
+FROM (SELECT *, row_number() OVER (PARTITION BY machine_id, sensor_type ORDER BY ts, value) AS position FROM logger_readings)
+WINDOW run AS (PARTITION BY machine_id, sensor_type ORDER BY position ROWS BETWEEN 3599 PRECEDING AND CURRENT ROW)
+QUALIFY position >= 3600
+"""
+
+REPORTING_STRETCHES = """
+SELECT machine_id, sensor_type, make_timestamp(epoch_us(min(ts))) AS session_start, make_timestamp(epoch_us(max(ts))) AS session_end,
+       count(*) AS reading_count, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value,
+       max(CASE WHEN starts THEN gap END) // 1000 AS silent_ms
+FROM (SELECT *, sum(starts::int) OVER (PARTITION BY machine_id, sensor_type ORDER BY ts, value ROWS UNBOUNDED PRECEDING) AS session
+      FROM (SELECT *, coalesce(gap >= 60000000, true) AS starts
+            FROM (SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY machine_id, sensor_type ORDER BY ts, value) AS gap FROM logger_readings)))
+GROUP BY machine_id, sensor_type, session
+"""
+
+READINGS_FAR_FROM_MEAN = """
+SELECT machine_id, sensor_type, make_timestamp(epoch_us(ts)) AS ts, value, series_mean, series_sd, (value - series_mean) / series_sd AS score
+FROM machine_readings JOIN (
+    SELECT machine_id, sensor_type, avg(value) AS series_mean, stddev_samp(value) AS series_sd
+    FROM machine_readings WHERE isfinite(value) GROUP BY ALL) USING (machine_id, sensor_type)
+WHERE isfinite(value) AND series_sd > 0 AND abs(value - series_mean) > 4 * series_sd
+"""
+
+PERIOD_FIGURES = f"""
+SELECT level, date_trunc(level, make_timestamp(epoch_us(ts))) AS period_start, machine_id, sensor_type, {_AGG}
+FROM machine_readings, (VALUES ('hour'), ('day'), ('month')) AS levels(level)
+GROUP BY ALL
+"""

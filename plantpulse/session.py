@@ -33,9 +33,10 @@ def build_session(master: str | None = None, app_name: str = "plantpulse", shuff
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from `spark.checkpoint.dir` (or the context's checkpoint folder). Only
-    when neither is set, as in local runs and tests, a fresh local folder is
-    made and registered as the checkpoint folder.
+    Taken from `spark.checkpoint.dir` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh local folder, registered as its
+    checkpoint folder; on a cluster this is an error, since executors would not
+    see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -43,6 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="plantpulse-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

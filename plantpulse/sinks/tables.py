@@ -102,20 +102,26 @@ def create_aggregate_table(spark: SparkSession, table: str) -> str:
     return table
 
 
+def by_day(df: DataFrame) -> DataFrame:
+    """Bring the rows of a day together before a write, so that files follow the data's size; a large day is split."""
+    return df.hint("rebalance", DAY)
+
+
 def append_raw(readings: DataFrame, table: str) -> None:
     """Append raw readings (ts as instant); NOT NULL columns are enforced."""
     rows = enforce_not_null(readings.select(*RAW_COLUMNS), NOT_NULL_RAW_COLUMNS)
-    with_day(rows, "ts").select(*RAW_COLUMNS, DAY).write.insertInto(table)
+    by_day(with_day(rows, "ts").select(*RAW_COLUMNS, DAY)).write.insertInto(table)
 
 
 def append_aggregates(aggregates: DataFrame, table: str) -> None:
     """Append aggregate rows; rows are never merged."""
-    with_day(aggregates.select(*AGGREGATE_COLUMNS), "window_start").select(*AGGREGATE_COLUMNS, DAY).write.insertInto(table)
+    rows = with_day(aggregates.select(*AGGREGATE_COLUMNS), "window_start").select(*AGGREGATE_COLUMNS, DAY)
+    by_day(rows).write.insertInto(table)
 
 
 def write_day_folder(df: DataFrame, path: str, time_col: str, mode: str = "append") -> None:
     """Write `df` plus `day` to a folder partitioned by day; appends leave other days untouched."""
-    with_day(df, time_col).write.mode(mode).partitionBy(DAY).parquet(path)
+    by_day(with_day(df, time_col)).write.mode(mode).partitionBy(DAY).parquet(path)
 
 
 class BatchReplayTable:

@@ -33,8 +33,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of one table in `folder`: `<name>.parquet` and later `<name>*.parquet` parts."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one table: the file `<name>.parquet`, or every part in the folder of that name, later parts included."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # the file source takes a plain path for a folder only; a pattern that matches just this name may be either
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

@@ -43,9 +43,14 @@ class Trigger:
 
 
 def decoded_topic_stream(
-    spark: SparkSession, folder: str | None = None, broker: BrokerSettings | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str | None = None,
+    broker: BrokerSettings | None = None,
+    max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    return parse.decode_records(read_topic_stream(spark, folder, broker, max_files_per_trigger))
+    """The decoded topic; the limits bound a micro-batch, by files of a stored topic or by records of a broker's."""
+    return parse.decode_records(read_topic_stream(spark, folder, broker, max_files_per_trigger, max_offsets_per_trigger))
 
 
 def raw_folder_rows(decoded: DataFrame) -> DataFrame:
@@ -153,6 +158,7 @@ def start_ingest_job(
     trigger: Trigger = Trigger(),
     database=None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """The ingest job: raw readings, quarantine and window aggregates, as three queries.
 
@@ -160,7 +166,7 @@ def start_ingest_job(
     the started queries (wait with `spark.streams.awaitAnyTermination()`).
     """
     def decoded() -> DataFrame:
-        return decoded_topic_stream(spark, folder, broker, max_files_per_trigger)
+        return decoded_topic_stream(spark, folder, broker, max_files_per_trigger, max_offsets_per_trigger)
 
     to_database = database is not None and bool(database.url)
     if to_database:

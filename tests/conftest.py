@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["sensor_topic", "machine_readings", "value_series", "timed_series"]
+TABLES = ["sensor_topic", "machine_readings", "value_series", "timed_series", "logger_readings"]
 
 
 def data_root() -> str:

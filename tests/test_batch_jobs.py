@@ -14,6 +14,10 @@ CASES = [
     (batch.aggregate_table_append_replay, batch_sql.AGGREGATE_TABLE_ROWS),
     (batch.sliding_min_rows, batch_sql.SLIDING_MIN_60_ROWS),
     (batch.sliding_max_rows, batch_sql.SLIDING_MAX_60_ROWS),
+    (batch.sliding_rows_long_series, batch_sql.LONG_SERIES_SLIDING_ROWS),
+    (batch.reporting_sessions, batch_sql.REPORTING_STRETCHES),
+    (batch.outlier_readings, batch_sql.READINGS_FAR_FROM_MEAN),
+    (batch.aggregate_table_rollup, batch_sql.PERIOD_FIGURES),
     (batch.chunk_average_rows, batch_sql.CHUNK_60_AVERAGE_ROWS),
     (batch.bucket_average_rows, batch_sql.MINUTE_BUCKET_AVERAGE_ROWS),
     (batch.machine_reading_history, batch_sql.ONE_MACHINE_DAY_HISTORY),

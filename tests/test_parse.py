@@ -162,6 +162,20 @@ def test_accepted_and_rejected_cover_every_record(spark, sf001):
     assert rejected.where("reason IS NULL").count() == 0
 
 
+def test_only_one_whole_object_is_a_message(spark):
+    # Made-up bodies: text after the object, repeated keys and incomplete numbers, on purpose.
+    after = [" garbage", "{}", msg(), "]", "}", ",", ",1", "]]", " ", "\n"]
+    bodies = [msg() + x for x in after] + ["", "null", "[" + msg() + "]", '{"machine_id": "M0", ' + msg()[1:], msg(value=".5"), msg(value="5."), msg(value="5.5e1")]
+    got = [decode(spark, bodies)[i].reason for i in range(len(bodies))]
+    assert got == [parse.NOT_JSON] * 8 + [None] * 2 + [parse.NOT_JSON, parse.NOT_OBJECT, parse.NOT_OBJECT, parse.NOT_JSON, parse.BAD_VALUE, parse.BAD_VALUE, None]
+
+
+def test_strict_mode_releases_no_row_of_a_dirty_topic(spark):
+    dirty = topic(spark, [msg()] * 50 + ["made-up junk"]).repartition(10)
+    with pytest.raises(Exception, match="rejected record at partition 0 offset 50"):
+        parse.strict_readings(parse.decode_records(dirty)).take(1)
+
+
 def test_strict_mode_fails_on_dirty_topic_and_passes_on_clean(spark, sf001):
     with pytest.raises(Exception, match="rejected record"):
         batch.parse_sensor_messages_strict(spark, sf001).collect()

@@ -4,6 +4,7 @@ checkpoint without loss or repeats, and stream results equal to batch results.""
 import json
 import os
 import tempfile
+from collections import Counter
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -28,20 +29,23 @@ def message(ts: str, value: float, machine="M1") -> bytes:
 
 
 class TopicFolder:
-    """A folder of topic files, one file per micro-batch, with increasing file times."""
+    """A topic stored as a folder of parts, one part per micro-batch, with increasing file times, beside a table of a similar name."""
 
     def __init__(self):
         self.path = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
         self.files = 0
         self.offset = 0
+        os.mkdir(os.path.join(self.path, "sensor_topic.parquet"))
+        self.add([message("2025-01-01T00:00:02", 1000)], "sensor_topic_old.parquet")
+        self.offset = 0
 
-    def add(self, bodies):
+    def add(self, bodies, name=None):
         rows = []
         for b in bodies:
             rows.append({"key": None, "value": b, "topic": "t", "partition": 0, "offset": self.offset,
                          "timestamp": datetime(2025, 1, 1, tzinfo=timezone.utc), "timestampType": 0})
             self.offset += 1
-        name = os.path.join(self.path, f"sensor_topic-{self.files:04d}.parquet")
+        name = os.path.join(self.path, name or f"sensor_topic.parquet/part-{self.files:04d}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, SCHEMA), name)
         os.utime(name, (1_700_000_000 + self.files * 10, 1_700_000_000 + self.files * 10))
         self.files += 1
@@ -51,10 +55,10 @@ def run_aggregates(spark, topic, build):
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     decoded = jobs.decoded_topic_stream(spark, topic.path, max_files_per_trigger=1)
     jobs.drain([jobs.start_aggregate_sink(build(decoded), f"{out}/rows", f"{out}/ckpt")])
-    return {
+    return Counter(
         (r.window_start.strftime("%H:%M:%S"), r.reading_count, round(r.avg_value, 6))
         for r in streams.read_folder(spark, f"{out}/rows", streams.AGGREGATE_FOLDER).collect()
-    }
+    )
 
 
 @pytest.fixture(scope="module")
@@ -69,33 +73,33 @@ def scripted():
 
 def test_tumbling_windows_close_on_watermark_and_drop_late_rows(spark, scripted):
     got = run_aggregates(spark, scripted, jobs.tumbling_stream)
-    assert got == {("00:00:00", 2, 25.5), ("00:01:00", 1, 2.0)}
+    assert got == Counter([("00:00:00", 2, 25.5), ("00:01:00", 1, 2.0)])
 
 
 def test_hopping_window_keeps_row_late_for_the_other_window(spark, scripted):
     got = run_aggregates(spark, scripted, jobs.hopping_stream)
     # The row at 00:00:55 is too late for [00:00:00, 00:01:00) but not for
     # [00:00:30, 00:01:30); windows holding 00:03:00 stay open.
-    assert got == {
+    assert got == Counter([
         ("23:59:30", 1, 1.0),
         ("00:00:00", 2, 25.5),
         ("00:00:30", 3, round((50 + 2 + 99) / 3, 6)),
         ("00:01:00", 1, 2.0),
-    }
+    ])
 
 
 def test_boundary_of_window_close(spark):
     topic = TopicFolder()
     topic.add([message("2025-01-01T00:00:01", 1), message("2025-01-01T00:01:04.999", 2)])
-    assert run_aggregates(spark, topic, jobs.tumbling_stream) == set()
+    assert run_aggregates(spark, topic, jobs.tumbling_stream) == Counter()
     topic = TopicFolder()
     topic.add([message("2025-01-01T00:00:01", 1), message("2025-01-01T00:01:05.000", 2)])
-    assert run_aggregates(spark, topic, jobs.tumbling_stream) == {("00:00:00", 1, 1.0)}
+    assert run_aggregates(spark, topic, jobs.tumbling_stream) == Counter([("00:00:00", 1, 1.0)])
 
 
 def test_derived_aggregate_table_equals_plain_union(spark, scripted):
     derived = run_aggregates(spark, scripted, jobs.aggregate_table_stream)
-    union = run_aggregates(spark, scripted, jobs.tumbling_stream) | run_aggregates(spark, scripted, jobs.hopping_stream)
+    union = run_aggregates(spark, scripted, jobs.tumbling_stream) + run_aggregates(spark, scripted, jobs.hopping_stream)
     assert derived == union
 
 

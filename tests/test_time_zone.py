@@ -2,6 +2,7 @@
 
 import pytest
 
+from plantpulse.operators.publish import readings_as_records
 from plantpulse.plans import batch
 from tests.conftest import bag
 
@@ -27,3 +28,13 @@ def test_same_rows_in_any_session_zone(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_published_time_inside_a_clock_change(spark):
+    reading = spark.sql("SELECT 'M1' AS machine_id, 't' AS machine_type, 'p' AS location, 's' AS sensor_type, 1D AS value, timestamp'2026-03-08T02:30:00Z' AS ts")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert '"timestamp":"2026-03-08T02:30:00.000"' in readings_as_records(reading, "t").first().value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
