@@ -24,8 +24,8 @@ from plantpulse.llm.text_arrays import (
     FOLDED_CODES, NOT_SPACE, U, find_words, mixed, running_hash, saved, shingle_hashes, span_hash, text_blocks, whole_groups,
 )
 
-#: Sets of one group that are joined in one task; larger groups are dealt into slices, joined pair by pair.
-SLICE_SETS = 50_000
+#: Shingles of one group's slice; a group with more is dealt into slices, and every two of them are joined in a task.
+SLICE_SHINGLES = 1 << 21
 #: Parts may be empty in both sets of a pair, which is no hint. With few parts that matters, and the set is dealt anew.
 FEW_PARTS, DEALS = 16, 8
 #: Parts of neighbouring texts that are held in memory to send equal ones once.
@@ -127,9 +127,12 @@ def _describe(width: int):
     return run
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the index of a set that stands for all those linked to it, directly or through others."""
-    parent = np.arange(len(sets))
+def linked_groups(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the index of a set that stands for all those linked to it, directly or through others.
+
+    `shingles` holds the sets one after another.
+    """
+    parent = np.arange(len(sizes))
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -137,13 +140,15 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             i = parent[i]
         return int(i)
 
-    sizes = np.array([len(s) for s in sets])
-    values, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(values), np.int64)
-    rank[np.argsort(count, kind="stable")] = np.arange(len(values))  # rare shingles first
+    _, place, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int32)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count), dtype=np.int32)  # rare shingles first
     shared = int((count == 1).sum())  # ranks below: in one set only
-    ordered = [np.sort(x) for x in np.split(rank[place], np.cumsum(sizes)[:-1])]
-    present = np.zeros(len(values), bool)
+    ordered = np.split(rank[place], np.cumsum(sizes)[:-1])
+    present = np.zeros(len(count), bool)
+    del place, count, rank
+    for ids in ordered:
+        ids.sort()
     index: dict[int, dict[int, int]] = {}
     blocks: dict[int, dict] = {}
     enough = lambda overlap, n, m: 100 * overlap >= percent * (n + m - overlap)
@@ -192,7 +197,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             if token >= shared:
                 entry = index.setdefault(token, {})
                 entry[home] = min(entry.get(home, i), i)
-    return np.array([root(i) for i in range(len(sets))], np.int64)
+    return np.array([root(i) for i in range(len(sizes))], np.int64)
 
 
 def _join(width: int, percent: int):
@@ -201,8 +206,10 @@ def _join(width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             sets = {set_key(s): s for s in shingle_sets(table["text"].combine_chunks(), width)}
-            keys = np.array(list(sets), np.int64)
-            tops = linked_groups(list(sets.values()), percent)
+            keys, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
+            shingles = np.concatenate(list(sets.values()))
+            del sets
+            tops = linked_groups(shingles, sizes, percent)
             yield pa.record_batch([keys, keys[tops]], names=["a", "b"])
 
     return run
@@ -219,15 +226,16 @@ def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     described = saved(docs.mapInArrow(_describe(width), "doc_id long, row_key long, n_shingles long, set_key long"), "shingle-sets")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
-    sets = described.where("set_key is not null").groupBy("set_key").agg(first)
+    sets = described.where("set_key is not null").groupBy("set_key").agg(first, F.max("n_shingles").alias("n_shingles"))
     hints = docs.mapInArrow(_hints(width, percent), "part long, set_key long")
     by_part = "min(set_key) over (partition by part order by set_key rows between unbounded preceding and current row)"
     coarse = connected_components(hints.selectExpr("set_key as a", f"{by_part} as b"))
 
-    sizes = coarse.groupBy("component").agg(F.ceil(F.count("*") / SLICE_SETS).alias("slices"))
+    members = saved(coarse.withColumnRenamed("node", "set_key").join(sets, "set_key"), "group-members")
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).alias("slices"))
     own = F.pmod(F.xxhash64("set_key"), "slices")
     dealt = (
-        coarse.withColumnRenamed("node", "set_key").join(sizes, "component").join(sets, "set_key")
+        members.join(sizes, "component")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
         .select("first.row_key", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("task"))
     )

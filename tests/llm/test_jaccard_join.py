@@ -3,6 +3,7 @@
 import random
 import re
 
+from plantpulse.llm import jaccard_join
 from plantpulse.llm.jaccard_join import jaccard_groups
 
 
@@ -53,6 +54,16 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert got == by_all_pairs(rows, width, percent)
 
 
+def test_sliced_groups_and_one_document_of_each(spark, monkeypatch):
+    rows = corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "SLICE_SHINGLES", 300)
+    want = by_all_pairs(rows, 5, 80)
+    assert {tuple(r) for r in jaccard_groups(docs).collect()} == want
+    kept = jaccard_join.keep_one_of_each_group(docs.unionByName(docs.limit(20)))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({top for _, _, top in want})
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e", "x"), (1, "a b c d e", "x"), (None, "a b c d e", "y"), (None, "q r s t", "z")], "doc_id long, text string, set_key string")
     got = sorted((tuple(r) for r in jaccard_groups(docs, 3, 90).collect()), key=str)
