@@ -25,7 +25,7 @@ from plantpulse.llm.text_arrays import (
 )
 
 #: Shingles of one group's slice; a group with more is dealt into slices, and every two of them are joined in a task.
-SLICE_SHINGLES = 1 << 21
+SLICE_SHINGLES = 3 << 21
 #: Parts may be empty in both sets of a pair, which is no hint. With few parts that matters, and the set is dealt anew.
 FEW_PARTS, DEALS = 16, 8
 #: Parts of neighbouring texts that are held in memory to send equal ones once.
