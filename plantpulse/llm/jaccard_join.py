@@ -1,9 +1,11 @@
 """Exact Jaccard join of documents on word shingles, and the groups its links form.
 
 Only sets that might be linked meet in a task. A pair at or above the threshold
-differs in at most k shingles; with the shingles dealt into k + 1 parts by
-hash, one part at least is equal in both, so equal parts are the only hints
-needed. Inside a task the join uses relations between sets: sets close to a
+differs in at most k shingles; with the shingles dealt into more than k parts by
+hash, some parts are equal in both, and equal parts are the only hints needed.
+A set with s parts that must be equal in any partner can spare its s - 1 most
+common ones: the rarest of the equal parts is left on both sides. Passages that
+many documents share thus give no hints. Inside a task the join uses relations between sets: sets close to a
 pivot form a block, index lists hold blocks with the best position of a
 shingle in them, whole blocks are skipped by position, size or because they
 are already linked, and overlaps with a block's sets are derived from the
@@ -16,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm.components import connected_components
@@ -26,9 +28,9 @@ from plantpulse.llm.text_arrays import (
 
 #: Shingles of one group's slice; a group with more is dealt into slices, and every two of them are joined in a task.
 SLICE_SHINGLES = 3 << 21
-#: Parts may be empty in both sets of a pair, which is no hint. With few parts that matters, and the set is dealt anew.
-FEW_PARTS, DEALS = 16, 8
-#: Parts of neighbouring texts that are held in memory to send equal ones once.
+#: Parts may be empty in both sets of a pair, which is no hint. A set with too many empty parts is dealt anew, so many times at most.
+DEALS = 8
+#: Parts of neighbouring texts that are held in memory to send equal ones as one row.
 HELD_PARTS = 1 << 18
 
 
@@ -50,73 +52,94 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.add.reduce(mixed(shingles ^ U(0x5851F42D4C957F2D)), keepdims=True) + U(len(shingles))).view(np.int64)[0])
 
 
-def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
-    """(class, parts) in which a set of this size can meet a partner."""
+def size_classes(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """(class, parts, most shingles in which a partner differs) for each class in which a set of this size can meet partners."""
     low, number = 1, 0
+    differing = lambda both_sizes: (100 - percent) * both_sizes // (100 + percent)
     while True:
-        high = max(low + 1, int(np.ceil(low * (100 / percent) ** 4)))  # sizes low..high-1
-        parts = 2 * (100 - percent) * (high - 1) // (100 + percent) + 1
-        if low <= size < high:
-            yield number, parts
-        elif size < low:
-            if 100 * size // percent >= low:
-                yield number, parts
+        high = max(low + 1, int(np.ceil(low * (100 / percent) ** 2)))  # sizes low..high-1
+        largest = min(high - 1, 100 * size // percent)
+        if largest >= low and size < high:
+            yield number, differing(2 * (high - 1)) + 1, differing(size + largest)
+        if size < low:
             return
         low, number = high, number + 1
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each part of the set that is not empty."""
-    found = []
-    for number, parts in size_classes(len(shingles), percent):
+def part_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """For each deal of the set: a key for each part that is not empty, and how many of the most common parts it can spare."""
+    for number, parts, differing in size_classes(len(shingles), percent):
         dealt = shingles
         for deal in range(DEALS):
             part = ((dealt >> U(32)) * U(parts)) >> U(32)
             heads = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            found.append(mixed(np.add.reduceat(mixed(dealt), heads) + mixed(part[heads] + U((number * DEALS + deal) << 32))))
-            if len(heads) == parts or parts > FEW_PARTS:
+            equal = len(heads) - differing
+            yield mixed(np.add.reduceat(mixed(dealt), heads) + mixed(part[heads] + U((number * DEALS + deal) << 32))), max(0, equal - 1)
+            if equal > 0:
                 break
             dealt = np.sort(mixed(shingles + U(deal + 1)))
-    return np.concatenate(found)
 
 
-def _tied(parts: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
-    """(part, set), each part once; further sets with it are tied to the first by a part of their own."""
-    part, owner = np.concatenate(parts), np.repeat(np.array(keys, np.int64), [len(p) for p in parts])
+def _by_part(deals: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+    """Deals (parts, set, spare) -> a row for each part: one set that has it, and a list of the others."""
+    lengths = [len(parts) for parts, _, _ in deals]
+    part = np.concatenate([parts for parts, _, _ in deals])
     order = np.argsort(part, kind="stable")
-    part, owner = part[order], owner[order]
+    part = part[order]
+    owner = np.repeat(np.array([key for _, key, _ in deals], np.int64), lengths)[order]
+    spare = np.repeat(np.array([spare for _, _, spare in deals], np.int32), lengths)[order]
     head = np.concatenate(([True], part[1:] != part[:-1]))
-    leader = owner[head][np.cumsum(head) - 1]
-    tied = owner != leader
-    ties = np.unique(np.stack([owner[tied], leader[tied]]), axis=1)
-    tie = mixed(ties[0].view(U) * U(3) + mixed(ties[1].view(U)))
-    return pa.record_batch([np.concatenate([part[head], tie, tie]).view(np.int64), np.concatenate([owner[head], ties[0], ties[1]])], names=["part", "set_key"])
+    others = pa.StructArray.from_arrays([owner[~head], spare[~head]], names=["set_key", "spare"])
+    offsets = np.append(np.cumsum(~head)[head], (~head).sum()).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), others, mask=pa.array(offsets[1:] == offsets[:-1]))
+    return pa.record_batch([part[head].view(np.int64), owner[head], spare[head], lists], names=["part", "set_key", "spare", "others"])
 
 
-def _hints(width: int, percent: int):
-    """Batches of texts -> (part, set): sets that may be linked have a part in common.
+def _parts(width: int, percent: int):
+    """Batches of texts -> the parts of their sets.
 
-    Equal parts of neighbouring texts are sent once, so that a part common to
+    Equal parts of neighbouring texts are one row, so that a part common to
     very many sets sends few rows.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, keys, size = [], [], 0
+        deals, held, size = [], set(), 0
         for batch in batches:
             for shingles in shingle_sets(batch.column("text"), width):
-                if len(shingles):
-                    parts.append(part_keys(shingles, percent))
-                    keys.append(set_key(shingles))
-                    size += len(parts[-1])
+                if len(shingles) and (key := set_key(shingles)) not in held:
+                    held.add(key)
+                    for parts, spare in part_keys(shingles, percent):
+                        deals.append((parts, key, spare))
+                        size += len(parts)
                 if size >= HELD_PARTS:
-                    yield _tied(parts, keys)
-                    parts, keys, size = [], [], 0
-        if parts:
-            yield _tied(parts, keys)
+                    yield _by_part(deals)
+                    deals, held, size = [], set(), 0
+        if deals:
+            yield _by_part(deals)
 
     return run
 
 
+def _hints(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(set_key, part): sets that may be linked have a part in common.
+
+    Parts of one set only go first. Of the others each set leaves out the most
+    common ones that it can spare. Deals of a set that can spare equally many
+    are ranked together, which leaves out fewer.
+    """
+    parts = docs.mapInArrow(_parts(width, percent), "part long, set_key long, spare int, others array<struct<set_key: long, spare: int>>")
+    same, common_first = Window.partitionBy("part"), Window.partitionBy("set_key", "spare").orderBy(F.desc("n_sets"), "part")
+    counted = parts.select(
+        "*",
+        F.sum(1 + F.coalesce(F.size("others"), F.lit(0))).over(same).alias("n_sets"),
+        F.min("set_key").over(same).alias("least"),
+        F.max("set_key").over(same).alias("most"),
+    ).where("n_sets > 1 and (least <> most or others is not null)")
+    owners = F.concat(F.array(F.struct("set_key", "spare")), F.coalesce("others", F.expr("cast(array() as array<struct<set_key: long, spare: int>>)")))
+    owned = counted.select("part", "n_sets", F.explode(owners).alias("owner")).select("part", "n_sets", "owner.*").distinct()
+    return owned.withColumn("rank", F.dense_rank().over(common_first)).where("rank > spare").select("set_key", "part")
+
+
 def _describe(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,9 +250,7 @@ def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     described = saved(docs.mapInArrow(_describe(width), "doc_id long, row_key long, n_shingles long, set_key long"), "shingle-sets")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     sets = described.where("set_key is not null").groupBy("set_key").agg(first, F.max("n_shingles").alias("n_shingles"))
-    hints = docs.mapInArrow(_hints(width, percent), "part long, set_key long")
-    by_part = "min(set_key) over (partition by part order by set_key rows between unbounded preceding and current row)"
-    coarse = connected_components(hints.selectExpr("set_key as a", f"{by_part} as b"))
+    coarse = connected_components(_hints(docs, width, percent).toDF("a", "b"))
 
     members = saved(coarse.withColumnRenamed("node", "set_key").join(sets, "set_key"), "group-members")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SLICE_SHINGLES).alias("slices"))

@@ -54,6 +54,25 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert got == by_all_pairs(rows, width, percent)
 
 
+def test_shared_passages_give_no_hints(spark):
+    """Made-up texts: one passage in half of every text, and some near copies among them."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(100)]
+    rows = []
+    for _ in range(60):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            copy = list(own)
+            copy[rng.randrange(100)] = copy[rng.randrange(100)] = "changed"
+            rows.append((len(rows), " ".join(copy + passage)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    want = by_all_pairs(rows, 5, 80)
+    assert len({top for _, _, top in want}) == 60
+    assert {tuple(r) for r in jaccard_groups(docs).collect()} == want
+    met = jaccard_join.connected_components(jaccard_join._hints(docs, 5, 80).toDF("a", "b"))
+    assert met.select("component").distinct().count() > 20
+
+
 def test_sliced_groups_and_one_document_of_each(spark, monkeypatch):
     rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
