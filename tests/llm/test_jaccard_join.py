@@ -55,9 +55,9 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_shared_passages_give_no_hints(spark):
-    """Made-up texts: one passage in half of every text, and some near copies among them."""
+    """Made-up texts: one passage in a third of every text, and some near copies among them."""
     rng = random.Random(8)
-    passage = [f"p{i}" for i in range(100)]
+    passage = [f"p{i}" for i in range(50)]
     rows = []
     for _ in range(60):
         own = [f"w{rng.randrange(10**6)}" for _ in range(100)]
@@ -69,8 +69,9 @@ def test_shared_passages_give_no_hints(spark):
     want = by_all_pairs(rows, 5, 80)
     assert len({top for _, _, top in want}) == 60
     assert {tuple(r) for r in jaccard_groups(docs).collect()} == want
-    met = jaccard_join.connected_components(jaccard_join._hints(docs, 5, 80).toDF("a", "b"))
-    assert met.select("component").distinct().count() > 20
+    hints = jaccard_join._hints(docs, 5, 80)
+    met = jaccard_join.connected_components(hints.toDF("a", "b")).join(hints.selectExpr("set_key as node").distinct(), "node")
+    assert met.groupBy("component").count().agg({"count": "max"}).first()[0] <= len(rows) // 10
 
 
 def test_sliced_groups_and_one_document_of_each(spark, monkeypatch):
