@@ -63,7 +63,7 @@ def test_shared_passages_give_no_hints(spark):
         own = [f"w{rng.randrange(10**6)}" for _ in range(100)]
         for _ in range(rng.choice([1, 1, 2, 3])):
             copy = list(own)
-            copy[rng.randrange(100)] = copy[rng.randrange(100)] = "changed"
+            copy[rng.randrange(100)] = "changed"
             rows.append((len(rows), " ".join(copy + passage)))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
     want = by_all_pairs(rows, 5, 80)
