@@ -3,7 +3,8 @@
 Each function reads the topic folder as a stream (the broker's record schema),
 drains it with an available-now trigger into sinks under a new folder in the
 shared folder, and returns what the sinks hold. With a broker and a periodic
-trigger the same queries run continuously.
+trigger the same queries run continuously. Given a `work` folder, a job keeps
+its sinks and checkpoints there, and a later call resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -63,17 +64,17 @@ def stream_window_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return _aggregates_of(spark, folder, jobs.aggregate_table_stream, "stream-aggregates")
 
 
-def sensor_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_ingest_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The ingest job over the whole topic; returns the aggregate sink's rows."""
-    base = run_dir(spark, "ingest")
+    base = work or run_dir(spark, "ingest")
     paths = jobs.IngestPaths(f"{base}/raw", f"{base}/quarantine", f"{base}/aggregates", f"{base}/checkpoints")
     jobs.drain(jobs.start_ingest_job(spark, paths, folder))
     return read_folder(spark, paths.aggregates, AGGREGATE_FOLDER).select(*AGGREGATE_COLUMNS)
 
 
-def ingest_raw_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_readings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream accepted readings into the day-partitioned raw folder (rejects quarantined); the raw rows."""
-    base = run_dir(spark, "ingest-raw")
+    base = work or run_dir(spark, "ingest-raw")
     decoded = jobs.decoded_topic_stream(spark, folder)
     raw = jobs.start_raw_sink(decoded, f"{base}/raw", f"{base}/checkpoints/raw")
     quarantine = jobs.start_quarantine_sink(jobs.decoded_topic_stream(spark, folder), f"{base}/quarantine", f"{base}/checkpoints/quarantine")
@@ -81,22 +82,22 @@ def ingest_raw_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{base}/raw", RAW_FOLDER).select(*RAW_COLUMNS)
 
 
-def stream_quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rejected records written as a stream; the quarantine folder's rows."""
-    base = run_dir(spark, "stream-quarantine")
+    base = work or run_dir(spark, "stream-quarantine")
     jobs.drain([jobs.start_quarantine_sink(jobs.decoded_topic_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")])
     return read_folder(spark, f"{base}/out", QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
-def stream_raw_day_folder(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_day_folder(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Accepted readings streamed into a folder partitioned by day; its rows with `day`."""
-    base = run_dir(spark, "stream-raw")
+    base = work or run_dir(spark, "stream-raw")
     jobs.drain([jobs.start_raw_sink(jobs.decoded_topic_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")])
     return read_folder(spark, f"{base}/out", RAW_FOLDER).select(*RAW_COLUMNS, DAY)
 
 
-def publish_readings_stream(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
+def publish_readings_stream(spark: SparkSession, folder: str, topic: str = TOPIC, work: str | None = None) -> DataFrame:
     """Raw readings streamed to the topic as JSON records; the records written."""
-    base = run_dir(spark, "publish")
+    base = work or run_dir(spark, "publish")
     jobs.drain([jobs.start_publish(spark, folder, topic, f"{base}/checkpoint", f"{base}/out")])
     return read_folder(spark, f"{base}/out", RECORDS)

@@ -7,7 +7,7 @@ deploy time (`--jars` / `spark.jars.packages`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.config import DatabaseSettings
@@ -31,17 +31,37 @@ def append_raw_jdbc(readings: DataFrame, settings: DatabaseSettings, batch_size:
     )
 
 
-def replace_batch_jdbc(
-    spark: SparkSession, rows: DataFrame, settings: DatabaseSettings, table: str, batch_id: int
-) -> None:
+def batch_columns_ddl(table: str) -> list[str]:
+    """Statements that add to a database table what `replace_batch_jdbc` needs."""
+    name = table.replace(".", "_")
+    return [
+        f"ALTER TABLE {table} ADD COLUMN run_id VARCHAR(64)",
+        f"ALTER TABLE {table} ADD COLUMN batch_id BIGINT",
+        f"CREATE INDEX {name}_batch ON {table} (run_id, batch_id)",
+    ]
+
+
+def run_of_batch(batch: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to.
+
+    It is stored in the stream's checkpoint: a restarted stream keeps it, a
+    stream with a new checkpoint, whose batches count from 0 again, has another.
+    """
+    run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not run:
+        raise ValueError("not called for a micro-batch of a stream")
+    return run
+
+
+def replace_batch_jdbc(rows: DataFrame, settings: DatabaseSettings, table: str, run_id: str, batch_id: int) -> None:
     """Append one streaming batch so that a replayed batch replaces its own rows.
 
-    The table carries an extra `batch_id` column. Before the append, rows of
-    this batch id are deleted in one statement issued from the driver, so a
-    replay after a failure ends in the same contents.
+    The table carries the extra columns of `batch_columns_ddl`. Before the
+    append, rows of this batch of this run are deleted in one statement issued
+    from the driver, so a replay after a failure ends in the same contents.
     """
     opts = settings.jdbc_options()
-    jvm = spark.sparkContext._jvm
+    jvm = rows.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     props.setProperty("user", opts["user"])
     props.setProperty("password", opts["password"])
@@ -49,14 +69,15 @@ def replace_batch_jdbc(
         jvm.java.lang.Class.forName(opts["driver"])
     conn = jvm.java.sql.DriverManager.getConnection(opts["url"], props)
     try:
-        stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
-        stmt.setLong(1, batch_id)
+        stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE run_id = ? AND batch_id = ?")
+        stmt.setString(1, run_id)
+        stmt.setLong(2, batch_id)
         stmt.executeUpdate()
         stmt.close()
     finally:
         conn.close()
     (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("long")})
         .write.format("jdbc")
         .options(**opts)
         .option("dbtable", table)

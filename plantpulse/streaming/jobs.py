@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.config import BrokerSettings
 from plantpulse.operators import parse, windows
 from plantpulse.operators.publish import readings_as_records
-from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_READING
-from plantpulse.sinks.tables import DAY, utc_day
+from plantpulse.schemas import AGGREGATE_COLUMNS, NOT_NULL_RAW_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_READING
+from plantpulse.sinks.tables import DAY, enforce_not_null, utc_day
 from plantpulse.sources.tables import read_table_stream
 from plantpulse.sources.topic import read_topic_stream
 
@@ -78,13 +78,16 @@ def start_quarantine_sink(decoded: DataFrame, path: str, checkpoint: str, trigge
 
 
 def start_raw_jdbc_sink(decoded: DataFrame, settings, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Accepted readings appended to the database raw table per micro-batch."""
-    from plantpulse.sinks.jdbc import append_raw_jdbc
+    """Accepted readings appended to the database raw table per micro-batch.
 
-    rows = parse.raw_rows(decoded)
+    A replayed micro-batch replaces its own rows, as in `start_aggregate_jdbc_sink`.
+    """
+    from plantpulse.sinks.jdbc import replace_batch_jdbc, run_of_batch
+
+    rows = enforce_not_null(parse.raw_rows(decoded).select(*RAW_COLUMNS), NOT_NULL_RAW_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_raw_jdbc(batch, settings)
+        replace_batch_jdbc(batch, settings, settings.raw_table, run_of_batch(batch), batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
@@ -93,13 +96,13 @@ def start_raw_jdbc_sink(decoded: DataFrame, settings, checkpoint: str, trigger:
 def start_aggregate_jdbc_sink(aggregates: DataFrame, settings, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Closed windows appended to the database aggregate table per micro-batch.
 
-    The table carries a `batch_id` column; a replayed micro-batch first deletes
-    its own earlier rows, so the table ends as if each batch was written once.
+    Rows carry the stream's id and the batch number; a replayed micro-batch first
+    deletes its own earlier rows, so the table ends as if each batch was written once.
     """
-    from plantpulse.sinks.jdbc import replace_batch_jdbc
+    from plantpulse.sinks.jdbc import replace_batch_jdbc, run_of_batch
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_batch_jdbc(batch.sparkSession, batch, settings, settings.aggregate_table, batch_id)
+        replace_batch_jdbc(batch, settings, settings.aggregate_table, run_of_batch(batch), batch_id)
 
     writer = aggregates.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()

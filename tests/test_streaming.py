@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators import parse, windows
 from plantpulse.plans import batch, streams
+from plantpulse.sinks.jdbc import run_of_batch
 from plantpulse.streaming import jobs
 from tests.conftest import bag
 
@@ -143,3 +144,25 @@ def test_stream_folder_jobs_equal_batch(spark, sf001):
     assert raw.where(F.col("day") != F.to_date("ts")).count() == 0
     assert bag(streams.stream_quarantine_messages(spark, sf001).collect()) == bag(batch.quarantine_rejected_messages(spark, sf001).collect())
     assert bag(streams.publish_readings_stream(spark, sf001).collect()) == bag(batch.publish_readings_json(spark, sf001).collect())
+
+
+def test_jobs_resume_in_their_work_folder(spark):
+    topic, work = TopicFolder(), tempfile.mkdtemp(prefix="work-", dir="/tmp")
+    topic.add([message("2025-01-01T00:00:01", 1), b"no json"])
+    assert streams.ingest_raw_readings_stream(spark, topic.path, work).count() == 1
+    topic.add([message("2025-01-01T00:00:02", 2)])
+    again = streams.ingest_raw_readings_stream(spark, topic.path, work)
+    assert sorted(r.value for r in again.collect()) == [1, 2]
+
+
+def test_batches_are_told_apart_by_stream(spark):
+    """Database rows are replaced by (stream, batch): the stream's id lasts as long as its checkpoint."""
+    topic, seen = TopicFolder(), []
+    old, new = (tempfile.mkdtemp(prefix="ckpt-", dir="/tmp") for _ in range(2))
+    for checkpoint in (old, old, new):
+        topic.add([message("2025-01-01T00:00:01", 1)])
+        rows = jobs.decoded_topic_stream(spark, topic.path).writeStream.trigger(availableNow=True)
+        query = rows.foreachBatch(lambda b, i: seen.append((run_of_batch(b), i))).option("checkpointLocation", checkpoint).start()
+        jobs.drain([query])
+    assert [i for _, i in seen] == [0, 1, 0]
+    assert seen[0][0] == seen[1][0] != seen[2][0]
