@@ -1,14 +1,15 @@
 """Command line: run the project's jobs.
 
     python -m plantpulse ingest   --topic-folder DIR --out DIR [--continuous]
-    python -m plantpulse backfill --folder DIR
+    python -m plantpulse backfill --folder DIR --database DB
     python -m plantpulse retention --table DB.TABLE [--now ISO-8601]
 
 `ingest` reads the topic (Kafka when PLANTPULSE_BOOTSTRAP_SERVERS is set,
 otherwise the topic folder), and writes raw readings, quarantine and window
 aggregates under --out (raw readings to the database when PLANTPULSE_DB_URL is
 set). Without --continuous it drains what is there and stops; rerunning
-resumes from the checkpoints.
+resumes from the checkpoints. `retention` takes the raw table that `backfill`
+writes, DB.machine_sensors.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--max-records", type=int, default=10_000_000, help="records of a broker's topic in one micro-batch, at most")
     backfill = sub.add_parser("backfill", help="reprocess the whole topic as a batch")
     backfill.add_argument("--folder", required=True)
+    backfill.add_argument("--database", required=True, help="catalog database for the tables; it must not hold them yet")
     retention = sub.add_parser("retention", help="apply the 90-day policy to a raw table")
     retention.add_argument("--table", required=True)
     retention.add_argument("--now", default=None)
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "backfill":
         from plantpulse.plans import batch
 
-        rows = batch.backfill_aggregates_from_topic(spark, args.folder)
+        rows = batch.backfill_aggregates_from_topic(spark, args.folder, args.database)
         print(f"aggregate rows written: {rows.count()}")
     elif args.command == "retention":
         from plantpulse.operators import retention as policy

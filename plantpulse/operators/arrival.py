@@ -3,9 +3,9 @@
 Arrival order is (broker timestamp, partition, offset). The watermark a record
 meets is the greatest event time among accepted records before it, minus the
 allowed delay. That running maximum over the whole topic is a multi-level
-prefix over broker time (hours, seconds, then records inside a second; see
-`plantpulse.operators.prefix`), so no task holds more than one second of the
-topic or more than one row per hour of its span.
+prefix over broker time (hours, seconds, milliseconds, then records inside a
+millisecond; see `plantpulse.operators.prefix`), so no window holds more than
+one millisecond of the topic or more than one row per hour of its span.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.time import floor_div, micros_to_wall_clock
-from plantpulse.operators.prefix import exclusive_running, time_levels
+from plantpulse.operators.prefix import LEVEL_SECONDS, exclusive_running, time_levels
 from plantpulse.operators.windows import HOPPING, TUMBLING, window_starts
 from plantpulse.schemas import SERIES_KEYS
 
@@ -44,7 +44,7 @@ def delay_quantiles(decoded_accepted: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def watermark_before(decoded_accepted: DataFrame, delay_seconds: int = 5, level_seconds: tuple[int, ...] = (3600, 1)) -> DataFrame:
+def watermark_before(decoded_accepted: DataFrame, delay_seconds: int = 5, level_seconds: tuple[float, ...] = LEVEL_SECONDS) -> DataFrame:
     """Accepted records with `_wm_micros`: the watermark each record meets (null for the first)."""
     levels = [f"_arrival_bucket{i}" for i in range(len(level_seconds))]
     records = decoded_accepted.select(

@@ -7,11 +7,12 @@ Numbering (`number_readings`) is a distributed prefix sum, so no series is ever
 sorted in one task:
 
 1. Exact repeats collapse to one entry with a multiplicity (partial aggregate,
-   so a burst of copies is combined map-side).
+   so a burst of copies is combined map-side). The entries are stored in the
+   shared folder, so the readings are scanned once.
 2. The count of readings before each entry is a multi-level running sum
    (`plantpulse.operators.prefix`): per series over hours, per hour over
-   seconds, per second over (ts, value); its copies take consecutive
-   positions after it.
+   seconds, per second over milliseconds, then over (ts, value); its copies
+   take consecutive positions after it.
 3. Every entry becomes runs of at most `copies_per_task` positions (one run
    for all but very large copy groups), and the runs are hash-partitioned by
    series and first position before they are expanded, so a group of copies
@@ -32,8 +33,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.time import floor_div, utc_wall_clock
-from plantpulse.operators.prefix import exclusive_running, time_levels
+from plantpulse.operators.prefix import LEVEL_SECONDS, exclusive_running, time_levels
 from plantpulse.schemas import SERIES_KEYS
+from plantpulse.sinks.tables import stored
 
 MICROS = 1_000_000
 # Most positions one task expands from a group of exact copies.
@@ -42,7 +44,7 @@ COPIES_PER_TASK = 1_000_000
 
 def number_readings(
     readings: DataFrame,
-    level_seconds: tuple[int, ...] = (3600, 1),
+    level_seconds: tuple[float, ...] = LEVEL_SECONDS,
     keys: list[str] | None = None,
     copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
@@ -54,7 +56,7 @@ def number_readings(
     bucketed = readings.select(*keys, "ts", "value", *[
         c.alias(name) for c, name in zip(time_levels(F.col("ts"), level_seconds), levels)
     ])
-    entries = bucketed.groupBy(*keys, *levels, "ts", "value").agg(F.count(F.lit(1)).alias("_n"))
+    entries = stored(bucketed.groupBy(*keys, *levels, "ts", "value").agg(F.count(F.lit(1)).alias("_n")), "series-entries")
     placed = exclusive_running(entries, keys, levels, ["ts", "value"], "_n", "sum", "_before").select(
         *keys, "ts", "value", (F.col("_before") + F.lit(1)).alias("_first"), (F.col("_before") + F.col("_n")).alias("_last")
     )

@@ -20,7 +20,7 @@ from plantpulse.functions.time import utc_wall_clock
 from plantpulse.operators import arrival, parse, readings as R, retention, series, windows
 from plantpulse.operators.publish import readings_as_records
 from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
-from plantpulse.session import run_dir, shared_dir
+from plantpulse.session import run_dir
 from plantpulse.sinks import tables as T
 from plantpulse.sinks.jdbc import append_raw_jdbc
 from plantpulse.sources.tables import read_table, spread
@@ -285,19 +285,17 @@ def raw_table_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aggregate_table_append_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Aggregate rows delivered in batches (one per day of window start), the last delivered twice.
+    """Aggregate rows delivered batch by batch (a month of window starts each), one from the middle delivered again.
 
     Each batch replaces its own earlier rows, so the replay leaves the table as
     written once; equal rows are never merged.
     """
-    rows = windows.aggregate_table_rows(_readings(spark, folder), 60, 30)
-    batch = F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date")).cast("long")
+    month = (F.year("window_start") * 12 + F.month("window_start")).alias("month")
+    rows = T.stored(windows.aggregate_table_rows(_readings(spark, folder), 60, 30).select("*", month), "aggregate-batches")
+    months = sorted(r.month for r in rows.select("month").distinct().collect())
     table = T.BatchReplayTable(spark, f"{T.new_database(spark)}.sensor_aggregates", T.AGGREGATE_DDL, AGGREGATE_COLUMNS)
-    staged = rows.withColumn("batch_id", batch)
-    T.overwrite_partitions(staged, table.table)
-    last = spark.table(table.table).agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        table.write_batch(staged.where(F.col("batch_id") == last), last)
+    for m in months + months[len(months) // 2 :][:1]:
+        table.write_batch(rows.where(F.col("month") == m), m)
     return table.read()
 
 
@@ -328,9 +326,18 @@ def normalize_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return parse.event_times(_decoded(spark, folder))
 
 
-def _land_topic(spark: SparkSession, folder: str) -> tuple[str, str, str]:
-    """Parse the topic once: accepted rows to the raw table, rejects to quarantine."""
-    database = T.new_database(spark)
+def _land_topic(spark: SparkSession, folder: str, database: str | None = None) -> tuple[str, str, str]:
+    """Parse the topic once: accepted rows to the raw table, rejects to quarantine.
+
+    The tables go to `database`, which must not hold them yet, or to a new one.
+    """
+    if database is None:
+        database = T.new_database(spark)
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        taken = {"machine_sensors", "quarantine", "sensor_aggregates"} & set(T.list_tables(spark, database, include_temporary=False))
+        if taken:
+            raise ValueError(f"database {database} already holds {', '.join(sorted(taken))}")
     raw = T.create_raw_table(spark, f"{database}.machine_sensors")
     quarantine = f"{database}.quarantine"
     spark.sql(f"CREATE TABLE {quarantine} (partition INT, offset BIGINT, raw STRING, reason STRING) USING parquet")
@@ -349,13 +356,14 @@ def raw_readings_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(raw).select(*RAW_COLUMNS).transform(R.with_wall_clock)
 
 
-def backfill_aggregates_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_aggregates_from_topic(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Reprocess the whole topic: raw table, quarantine, and every aggregate row.
 
-    Aggregates are computed from the landed raw table, so the topic is parsed
+    The tables are `machine_sensors`, `quarantine` and `sensor_aggregates` of
+    `database` (a new one by default). Aggregates are computed from the landed raw table, so the topic is parsed
     once and the aggregate stage starts from a written table.
     """
-    database, raw, _ = _land_topic(spark, folder)
+    database, raw, _ = _land_topic(spark, folder, database)
     aggregates = T.create_aggregate_table(spark, f"{database}.sensor_aggregates")
     T.append_aggregates(windows.aggregate_table_rows(spark.table(raw), 60, 30), aggregates)
     return spark.table(aggregates).select(*AGGREGATE_COLUMNS)
@@ -382,15 +390,13 @@ def sql_view_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted readings in the columns arrival analysis needs, decoded once.
 
-    The narrow projection is checkpointed to the shared folder: later stages
-    read it several times, and a lost executor recomputes from the checkpoint
-    rather than from the JSON decode.
+    The narrow projection is stored in the shared folder, since later stages
+    read it several times.
     """
-    shared_dir(spark)
     narrow = _accepted(spark, folder).select(
         "partition", "offset", "timestamp", "machine_id", "sensor_type", "event_time", "event_ms"
     )
-    return narrow.checkpoint(eager=True)
+    return T.stored(narrow, "arrivals")
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:

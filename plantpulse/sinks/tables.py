@@ -71,6 +71,17 @@ def enforce_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[checked.get(c, F.col(c)) for c in df.columns])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder under the shared folder and read it back.
+
+    For intermediate rows that later steps read more than once: they are
+    computed once, and a lost executor does not bring the earlier steps back.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_database(spark: SparkSession, prefix: str = "plantpulse") -> str:
     """A new database whose managed tables live under the shared folder."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"

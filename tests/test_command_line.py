@@ -1,7 +1,10 @@
-"""The command line runs the ingest job to completion and resumes."""
+"""The command line: ingest runs to completion and resumes; backfill leaves named tables that retention works on."""
 
 import os
 import tempfile
+import uuid
+
+import pytest
 
 from plantpulse.__main__ import main
 from tests.conftest import folder
@@ -16,3 +19,19 @@ def test_ingest_drains_and_resumes(spark):
     assert main(["ingest", "--topic-folder", path, "--out", out]) == 0
     assert spark.read.parquet(os.path.join(out, "raw")).count() == raw
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
+
+
+def test_retention_purges_what_backfill_wrote(spark):
+    database = f"plant_{uuid.uuid4().hex}"
+    backfill = ["backfill", "--folder", folder("sf0.001"), "--database", database]
+    assert main(backfill) == 0
+    raw = spark.table(f"{database}.machine_sensors")
+    # late on a day with readings, so that the day is cut and not dropped
+    kept = raw.where("ts >= timestamp'2026-09-28T15:30:00Z'").count()
+    assert 0 < kept < raw.count()
+    assert main(["retention", "--table", f"{database}.machine_sensors", "--now", "2026-12-27T15:30:00Z"]) == 0
+    spark.catalog.refreshTable(f"{database}.machine_sensors")
+    assert spark.table(f"{database}.machine_sensors").count() == kept
+    assert spark.table(f"{database}.sensor_aggregates").count() > 0
+    with pytest.raises(ValueError, match="already holds"):
+        main(backfill)
