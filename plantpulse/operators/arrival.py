@@ -3,9 +3,9 @@
 Arrival order is (broker timestamp, partition, offset). The watermark a record
 meets is the greatest event time among accepted records before it, minus the
 allowed delay. That running maximum over the whole topic is a multi-level
-prefix over broker time (hours, seconds, milliseconds, then records inside a
+prefix over broker time (minutes, milliseconds, then records inside a
 millisecond; see `plantpulse.operators.prefix`), so no window holds more than
-one millisecond of the topic or more than one row per hour of its span.
+one millisecond of the topic or more than one row per minute of its span.
 """
 
 from __future__ import annotations

@@ -2,12 +2,11 @@
 
 `exclusive_running` gives every row the sum (or max) of a value over all rows
 strictly before it in an order, within groups, without a window over a whole
-group. The order is cut into nested levels (for time: hour, second,
-millisecond); each level contributes one window per parent bucket over its
-child buckets, and the last window runs inside the finest bucket. So no window
-holds more than one row per hour of the whole span, 3 600 rows per hour, 1 000
-per second, or the rows of one millisecond; the per-level tables join back on
-their bucket keys. The input is read twice: pass a stored table, not a long plan.
+group. The order is cut into nested levels (for time: minute, millisecond);
+each level contributes one window per parent bucket over its child buckets, and
+the last window runs inside the finest bucket. So no window holds more than one
+row per minute of the whole span, 60 000 rows per minute, or the rows of one
+millisecond; the per-level tables join back on their bucket keys. The input is read twice: pass a stored table, not a long plan.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.time import floor_div
 
 MICROS = 1_000_000
-LEVEL_SECONDS = (3600, 1, 0.001)
+LEVEL_SECONDS = (60, 0.001)
 
 
 def time_levels(ts: Column, sizes_seconds: tuple[float, ...] = LEVEL_SECONDS) -> list[Column]:

@@ -10,9 +10,9 @@ sorted in one task:
    so a burst of copies is combined map-side). The entries are stored in the
    shared folder, so the readings are scanned once.
 2. The count of readings before each entry is a multi-level running sum
-   (`plantpulse.operators.prefix`): per series over hours, per hour over
-   seconds, per second over milliseconds, then over (ts, value); its copies
-   take consecutive positions after it.
+   (`plantpulse.operators.prefix`): per series over minutes, per minute
+   over milliseconds, then over (ts, value); its copies take consecutive
+   positions after it.
 3. Every entry becomes runs of at most `copies_per_task` positions (one run
    for all but very large copy groups), and the runs are hash-partitioned by
    series and first position before they are expanded, so a group of copies
