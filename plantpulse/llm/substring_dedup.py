@@ -6,6 +6,10 @@ with the same anchor form a run, and equal passages lie in runs of equal
 anchors, wherever they occur. Runs whose whole text is repeated are settled by
 a hash of it; only runs at the edges of repeated text are compared byte by
 byte, in suffix order, where each suffix finds its earlier occurrence beside it.
+
+An anchor near the edge of a very frequent text has a run of its own in every
+document. Runs of such anchors are taken apart: their passages are dealt by a
+hash of all their bytes, so that equal ones meet and no task holds all runs.
 """
 
 from __future__ import annotations
@@ -14,16 +18,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.llm.text_arrays import U, mixed, running_hash, saved, span_hash, text_blocks, whole_groups
+from plantpulse.llm.text_arrays import EXACT_CODES, U, mixed, running_hash, saved, span_hash, text_blocks, whole_groups
 
 #: Bytes of text in which repeated runs are settled before the shuffle.
 RUN_BLOCK_BYTES = 2 << 20
 #: Bytes of an anchor.
 ANCHOR = 32
+#: Passages of one anchor that are compared in one place, at most; also those hashed at a time.
+GROUP_PASSAGES = 1 << 18
+#: Byte codes for a second hash, independent of the first.
+SECOND_CODES = mixed(EXACT_CODES)
 RUN_SCHEMA = "anchor long, content long, row_key long, low int, high int, copies int, first boolean"
+#: A run with its bytes, or passages without: `copies` of one passage, or 0 for passages known to be repeated.
+PIECE_SCHEMA = "anchor long, content long, row_key long, low int, high int, copies int, bytes binary"
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -81,15 +92,60 @@ def _runs(least: int):
     return run
 
 
+def _pieces(*columns: Iterable) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "content", "row_key", "low", "high", "copies", "bytes"])
+
+
+def passage_places(sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(run, start in the run) of every passage in runs of these sizes."""
+    counts = sizes - least + 1
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def take_apart(runs: list[tuple[int, int, bytes]], least: int) -> pa.RecordBatch:
+    """Pieces for the passages of (row_key, low, bytes): each distinct one once, and stretches of those that came before."""
+    runs = sorted(runs)  # so that the passage sent is the first one
+    data = np.frombuffer(b"".join(r[2] for r in runs), np.uint8)
+    sizes = np.array([len(r[2]) for r in runs])
+    owner, within = passage_places(sizes, least)
+    starts = (np.cumsum(sizes) - sizes)[owner] + within
+    one, two = (span_hash(running_hash(data, codes), starts, starts + least) for codes in (EXACT_CODES, SECOND_CODES))
+    keys, at = np.array([r[0] for r in runs], np.int64)[owner], np.array([r[1] for r in runs])[owner] + within
+    _, head, count = np.unique(one ^ mixed(two), return_index=True, return_counts=True)
+    known = np.ones(len(at), bool)
+    known[head] = False
+    again = np.flatnonzero(known)
+    new = np.flatnonzero(np.concatenate((np.ones(min(1, len(again)), bool), (np.diff(again) > 1) | (np.diff(owner[again]) > 0))))
+    low, high = again[new], again[np.append(new[1:], len(again))[: len(new)] - 1]
+    own = mixed(keys[low].view(U) + at[low].astype(U))  # dealt evenly
+    columns = [(one[head], own), (two[head], own), (keys[head], keys[low]), (at[head], at[low]), (at[head], at[high]), (count, np.zeros(len(low), int))]
+    joined = [np.concatenate(c) for c in columns]
+    return _pieces(joined[0].view(np.int64), joined[1].view(np.int64), *joined[2:], [None] * len(joined[0]))
+
+
 def _cut_out(least: int):
-    """The bytes of the runs that are to be compared."""
+    """The bytes of the runs that are to be compared; passages of the runs that are to be taken apart."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart, held = [], 0
         for batch in batches:
             for key, text, runs in zip(batch.column("row_key").to_pylist(), batch.column("text"), batch.column("runs").to_pylist()):
                 data = text.as_py().encode()
-                columns = [[r["anchor"] for r in runs], [key] * len(runs), [r["low"] for r in runs], [data[r["low"] : r["high"] + least] for r in runs]]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["anchor", "row_key", "low", "bytes"])
+                whole = [r for r in runs if not r["apart"]]
+                if whole:
+                    n = len(whole)
+                    yield _pieces([r["anchor"] for r in whole], [0] * n, [key] * n, [r["low"] for r in whole], [r["high"] for r in whole], [1] * n, [data[r["low"] : r["high"] + least] for r in whole])
+                for r in runs:
+                    if r["apart"]:
+                        apart.append((key, r["low"], data[r["low"] : r["high"] + least]))
+                        held += r["high"] - r["low"] + 1
+                        if held >= GROUP_PASSAGES:
+                            yield take_apart(apart, least)
+                            apart, held = [], 0
+        if apart:
+            yield take_apart(apart, least)
 
     return run
 
@@ -117,47 +173,72 @@ def earlier_matches(data: np.ndarray, starts: np.ndarray, least: int) -> np.ndar
     return found
 
 
+def compare_runs(table: pa.Table, least: int, keep_first: bool) -> tuple[np.ndarray, ...]:
+    """(row_key, start, end) of the repeated stretches in runs with their bytes."""
+    column = table["bytes"].combine_chunks()
+    offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4).astype(np.int64)
+    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    owner, within = passage_places(np.diff(offsets), least)
+    source = earlier_matches(data, offsets[owner] - offsets[0] + within, least)
+    repeated = source >= 0
+    if not keep_first:
+        repeated[source[repeated]] = True
+    at = np.flatnonzero(repeated)
+    new = np.flatnonzero(np.concatenate((np.ones(min(1, len(at)), bool), (np.diff(at) > 1) | (np.diff(owner[at]) > 0))))
+    last = np.append(new[1:], len(at))[: len(new)] - 1
+    low = table["low"].to_numpy()[owner[at[new]]]
+    return table["row_key"].to_numpy()[owner[at[new]]], low + within[at[new]], low + within[at[last]] + least
+
+
+def compare_passages(table: pa.Table, least: int, keep_first: bool) -> tuple[np.ndarray, ...]:
+    """(row_key, start, end) of the repeated ones among passages without their bytes."""
+    anchor, content, key, low, high, copies = (table[c].to_numpy() for c in ("anchor", "content", "row_key", "low", "high", "copies"))
+    leads = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])))
+    total = np.add.reduceat(copies, np.flatnonzero(leads))[np.cumsum(leads) - 1]
+    repeated = (copies == 0) | (~leads if keep_first else total > 1)
+    return key[repeated], low[repeated], high[repeated] + least
+
+
 def _compare(least: int, keep_first: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor"):
-            column = table["bytes"].combine_chunks()
-            offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4).astype(np.int64)
-            data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-            counts = np.diff(offsets) - least + 1
-            owner = np.repeat(np.arange(len(column)), counts)
-            within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            source = earlier_matches(data, offsets[owner] - offsets[0] + within, least)
-            repeated = source >= 0
-            if not keep_first:
-                repeated[source[repeated]] = True
-            at = np.flatnonzero(repeated)
-            if len(at):
-                new = np.flatnonzero(np.concatenate(([True], (np.diff(at) > 1) | (np.diff(owner[at]) > 0))))
-                last = np.append(new[1:], len(at)) - 1
-                low = table["low"].to_numpy()[owner[at[new]]]
-                yield pa.record_batch([table["row_key"].to_numpy()[owner[at[new]]], (low + within[at[new]]).astype(np.int32), (low + within[at[last]] + least).astype(np.int32)], names=["row_key", "start", "end"])
+            bare = pc.is_null(table["bytes"])
+            for part, compare in ((table.filter(pc.invert(bare)), compare_runs), (table.filter(bare), compare_passages)):
+                if len(part):
+                    key, start, end = compare(part, least, keep_first)
+                    yield pa.record_batch([key, start.astype(np.int32), end.astype(np.int32)], names=["row_key", "start", "end"])
 
     return run
 
 
-def repeated_spans(docs: DataFrame, least: int = 200, keep_first: bool = True) -> DataFrame:
-    """(row_key, text) -> (row_key, start, end): byte spans made of passages that occur elsewhere.
+def pieces_to_compare(docs: DataFrame, seen: DataFrame, least: int) -> DataFrame:
+    """What has to meet, by anchor, to find the repeated passages in runs that are not settled as a whole."""
+    edges = seen.where("mixed and leads").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "low", "high", "apart")).alias("runs"))
+    return docs.join(edges, "row_key").mapInArrow(_cut_out(least), PIECE_SCHEMA)
 
-    With `keep_first` the first occurrence of a passage, by row_key and
-    position, is not reported; else all occurrences are. Spans may overlap.
-    """
+
+def seen_runs(docs: DataFrame, least: int, keep_first: bool, group_passages: int = GROUP_PASSAGES) -> DataFrame:
+    """Runs that are settled, and one of each content where an anchor has several; `apart` if these are too many to meet."""
     runs = docs.mapInArrow(_runs(least), RUN_SCHEMA)
     seen = runs.selectExpr(
         "*", "min(content) over (partition by anchor) <> max(content) over (partition by anchor) as mixed",
+        f"sum(high - low + 1) over (partition by anchor) > {group_passages} as apart",
         "sum(copies) over (partition by anchor, content) as total", "row_number() over (partition by anchor, content order by row_key, low) = 1 as leads",
     )
     settled = "not first or not leads" if keep_first else "total > 1"
-    seen = saved(seen.selectExpr("*", f"{settled} as settled").where("settled or (mixed and leads)"), "repeated-runs")
+    return seen.selectExpr("*", f"{settled} as settled").where("settled or (mixed and leads)")
+
+
+def repeated_spans(docs: DataFrame, least: int = 200, keep_first: bool = True, group_passages: int = GROUP_PASSAGES) -> DataFrame:
+    """(row_key, text) -> (row_key, start, end): byte spans made of passages that occur elsewhere.
+
+    With `keep_first` the first occurrence of a passage, by row_key and
+    position, is not reported; else all occurrences are. Spans may overlap.
+    """
+    seen = saved(seen_runs(docs, least, keep_first, group_passages), "repeated-runs")
     whole = seen.where("settled").selectExpr("row_key", "low as start", f"high + {least} as end")
-    edges = seen.where("mixed and leads").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
-    cut = docs.join(edges, "row_key").mapInArrow(_cut_out(least), "anchor long, row_key long, low int, bytes binary")
-    compared = cut.repartition("anchor").sortWithinPartitions("anchor", "row_key", "low").mapInArrow(_compare(least, keep_first), "row_key long, start int, end int")
-    return whole.unionByName(compared)
+    pieces = pieces_to_compare(docs, seen, least).repartition("anchor").sortWithinPartitions("anchor", "content", "row_key", "low")
+    return whole.unionByName(pieces.mapInArrow(_compare(least, keep_first), "row_key long, start int, end int"))
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from plantpulse.llm.substring_dedup import remove_repeats
+from pyspark.sql import functions as F
+
+from plantpulse.llm.substring_dedup import pieces_to_compare, remove_repeats, repeated_spans, seen_runs
 
 
 def counted(rows, least, keep_first=False):
@@ -56,3 +58,20 @@ def test_one_copy_of_each_passage_stays(spark):
     texts = dict(rows)
     want = sorted(counted([(i, texts[i]) for i in order], 100, keep_first=True))
     assert result(remove_repeats(docs, least=100)) == want
+
+
+def test_runs_around_a_frequent_passage_do_not_meet_in_one_group(spark):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared = text(300)
+    texts = [text(90) + shared[rng.randrange(3) :] + text(90) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").repartition(4).cache()
+    pieces = pieces_to_compare(docs, seen_runs(docs, 100, False, group_passages=2000), 100)
+    largest = pieces.groupBy("anchor").agg(F.sum(F.coalesce(F.length("bytes") - 99, F.lit(1))).alias("n")).agg(F.max("n")).first()[0]
+    assert largest <= 2000
+    for keep_first in (False, True):
+        gone = [bytearray(len(t)) for t in texts]
+        for r in repeated_spans(docs, 100, keep_first, group_passages=2000).collect():
+            gone[r.row_key][r.start : r.end] = b"\1" * (r.end - r.start)
+        want = counted(enumerate(texts), 100, keep_first)
+        assert [bytes(b for b, g in zip(t.encode(), drop) if not g) for t, drop in zip(texts, gone)] == [w[4] for w in want]
