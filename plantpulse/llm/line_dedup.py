@@ -24,16 +24,15 @@ def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return spread.where(F.col("sites") > least_sites * (1 + BAND)).select("line").unionByName(exact.where(F.col("sites") >= least_sites).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = 10, most_share: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = 10) -> DataFrame:
     """`docs` with boilerplate lines removed from `text`, plus n_lines and n_removed.
 
     A line is boilerplate when it stands on at least `least_sites` distinct
     values of `site`, compared without surrounding white space. Blank lines are
-    never boilerplate and a null site counts as none. A text that would lose more
-    than `most_share` of its characters is a copy of a page rather than a page
-    with boilerplate; it is left whole for the removal of near duplicates. A
-    null text stays null with 0 lines. Existing columns named n_lines or
-    n_removed are replaced.
+    never boilerplate and a null site counts as none. A text made of nothing but
+    such lines is a copy of a page rather than a page with boilerplate; it is
+    left whole for the removal of near duplicates. A null text stays null with 0
+    lines. Existing columns named n_lines or n_removed are replaced.
     """
     row_key = F.xxhash64("doc_id", "text")
     line_keys = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
@@ -47,7 +46,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
         .withColumn("kept_lines", F.when(F.col("boilerplate_keys").isNotNull(), kept))
         .withColumn("kept_text", F.array_join("kept_lines", "\n"))
     )
-    applies = F.coalesce(F.length("kept_text") >= F.length("text") * (1 - most_share), F.lit(False))
+    applies = F.coalesce(F.exists("kept_lines", lambda x: F.trim(x) != ""), F.lit(False))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     return (
         cleaned.withColumn("n_removed", F.when(applies, n_lines - F.size("kept_lines")).otherwise(0).cast("long"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 from plantpulse.llm.line_dedup import remove_boilerplate
 
 
-def counted(docs, least, share):
+def counted(docs, least):
     sites = defaultdict(set)
     for _, text, site in docs:
         for line in (text or "").split("\n"):
@@ -17,7 +17,7 @@ def counted(docs, least, share):
             continue
         lines = text.split("\n")
         kept = [x for x in lines if len(sites[x.strip(" ")]) < least]
-        applies = len("\n".join(kept)) >= share * len(text)
+        applies = any(x.strip(" ") for x in kept)
         yield doc_id, "\n".join(kept) if applies else text, len(lines), len(lines) - len(kept) if applies else 0
 
 
@@ -28,9 +28,9 @@ def result(frame):
 def test_given_tables(spark, sf001, odd):
     for folder, least in ((sf001, 3), (odd, 10)):
         docs = spark.read.parquet(f"{folder}/documents.parquet")
-        want = sorted(counted([(r.doc_id, r.text, r.source) for r in docs.collect()], least, 0.5), key=str)
+        want = sorted(counted([(r.doc_id, r.text, r.source) for r in docs.collect()], least), key=str)
         assert result(remove_boilerplate(docs, least_sites=least)) == want
-    assert least == 10 and any(w[3] for w in counted([(r.doc_id, r.text, r.source) for r in docs.collect()], 3, 0.5))
+    assert least == 10 and any(w[3] for w in counted([(r.doc_id, r.text, r.source) for r in docs.collect()], 3))
 
 
 def test_thresholds_and_odd_rows(spark):
@@ -38,5 +38,12 @@ def test_thresholds_and_odd_rows(spark):
     rows += [(50, "common", "s1"), (51, None, "s2"), (52, "", None), (53, "common\nown text of another", None), (54, "a long unique line here\ncommon\ncommon", "s1"), (54, "a long unique line here\ncommon\ncommon", "s1")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, n_removed int")
     for least in (12, 13):
-        assert result(remove_boilerplate(docs, least_sites=least)) == sorted(counted(rows, least, 0.5), key=str)
+        assert result(remove_boilerplate(docs, least_sites=least)) == sorted(counted(rows, least), key=str)
     assert remove_boilerplate(docs.limit(0)).collect() == []
+
+
+def test_a_short_page_loses_a_long_notice(spark):
+    notice = "All rights reserved, and this notice goes on for much longer than the page itself."
+    rows = [(i, f"page {i}\n{notice}", f"s{i}") for i in range(10)] + [(10, f"{notice}\n\n{notice}", "s1")]
+    got = result(remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert got == sorted([(i, f"page {i}", 2, 1) for i in range(10)] + [(10, rows[10][1], 3, 0)], key=str)
