@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.llm.quality_rules import SPACES
+
 #: 2**12 registers: the relative standard error of an estimate is 1.04 / sqrt(2**12).
 SKETCH_BITS = 12
 #: Six standard errors: outside this band around the threshold the estimate decides.
 BAND = 6 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
+def bare(line: Column) -> Column:
+    """The line without surrounding white space, line ends of any kind included."""
+    return F.btrim(line, F.lit(SPACES))
+
+
 def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """(line, site) -> (line) for lines on `least_sites` distinct sites or more.
 
@@ -35,18 +42,18 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
     lines. Existing columns named n_lines or n_removed are replaced.
     """
     row_key = F.xxhash64("doc_id", "text")
-    line_keys = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+    line_keys = F.transform(F.split("text", "\n"), lambda x: F.when(bare(x) != "", F.xxhash64(bare(x))))
     occurrences = docs.select(row_key.alias("row_key"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(line_keys)).alias("line")).where("line is not null")
     found = widespread_lines(occurrences.select("line", "site"), least_sites)
     hits = occurrences.select("row_key", "line").join(found, "line").groupBy("row_key").agg(F.collect_set("line").alias("boilerplate_keys"))
 
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", F.xxhash64(F.trim(x))), F.lit(False)))
+    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", F.xxhash64(bare(x))), F.lit(False)))
     cleaned = (
         docs.drop("n_lines", "n_removed", "boilerplate_keys").withColumn("row_key", row_key).join(hits, "row_key", "left").drop("row_key")
         .withColumn("kept_lines", F.when(F.col("boilerplate_keys").isNotNull(), kept))
         .withColumn("kept_text", F.array_join("kept_lines", "\n"))
     )
-    applies = F.coalesce(F.exists("kept_lines", lambda x: F.trim(x) != ""), F.lit(False))
+    applies = F.coalesce(F.exists("kept_lines", lambda x: bare(x) != ""), F.lit(False))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     return (
         cleaned.withColumn("n_removed", F.when(applies, n_lines - F.size("kept_lines")).otherwise(0).cast("long"))

@@ -5,19 +5,22 @@ from collections import defaultdict
 from plantpulse.llm.line_dedup import remove_boilerplate
 
 
+SPACES = " \t\n\x0b\x0c\r"
+
+
 def counted(docs, least):
     sites = defaultdict(set)
     for _, text, site in docs:
         for line in (text or "").split("\n"):
-            if line.strip(" ") and site is not None:
-                sites[line.strip(" ")].add(site)
+            if line.strip(SPACES) and site is not None:
+                sites[line.strip(SPACES)].add(site)
     for doc_id, text, _ in docs:
         if text is None:
             yield doc_id, None, 0, 0
             continue
         lines = text.split("\n")
-        kept = [x for x in lines if len(sites[x.strip(" ")]) < least]
-        applies = any(x.strip(" ") for x in kept)
+        kept = [x for x in lines if len(sites[x.strip(SPACES)]) < least]
+        applies = any(x.strip(SPACES) for x in kept)
         yield doc_id, "\n".join(kept) if applies else text, len(lines), len(lines) - len(kept) if applies else 0
 
 
@@ -47,3 +50,9 @@ def test_a_short_page_loses_a_long_notice(spark):
     rows = [(i, f"page {i}\n{notice}", f"s{i}") for i in range(10)] + [(10, f"{notice}\n\n{notice}", "s1")]
     got = result(remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
     assert got == sorted([(i, f"page {i}", 2, 1) for i in range(10)] + [(10, rows[10][1], 3, 0)], key=str)
+
+
+def test_line_ends_of_both_kinds(spark):
+    rows = [(i, ("page {}\r\n\r\nnotice\r\nend {}" if i % 2 else "page {}\n\n\tnotice\nend {}").format(i, i), f"s{i}") for i in range(12)]
+    got = result(remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert got == sorted([(i, f"page {i}\r\n\r\nend {i}" if i % 2 else f"page {i}\n\nend {i}", 4, 1) for i in range(12)], key=str)
