@@ -20,8 +20,6 @@ SPACES = " \t\n\x0b\x0c\r"
 BUCKETS = 1 << 14
 #: Words in the windows whose repetition counts.
 REPEAT_WINDOW = 5
-#: Trusted documents that the target distribution is estimated from, at most.
-TRUSTED_DOCUMENTS = 5000
 #: Mean log-likelihood ratio below which a document is dropped.
 LEAST_RATIO = -0.4
 
@@ -73,19 +71,21 @@ def text_statistics(text: Column, ratios: Column) -> Column:
     )
 
 
-def bucket_counts(docs: DataFrame, name: str) -> DataFrame:
-    """How many words of the documents fall into each bucket."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    return words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias(name))
+def bucket_counts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """(bucket, raw, target): how many words of all documents and of the trusted ones fall into each bucket."""
+    ids = trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct()
+    marked = docs.join(ids.hint("merge"), "doc_id", "left")  # the ids grow with the corpus, so they are not broadcast
+    words = marked.select("trusted", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    return words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """One row with an array: for each bucket, log p(bucket | trusted) - log p(bucket | corpus).
 
     The trusted distribution is smoothed towards the corpus, as if BUCKETS more
     words of the corpus were trusted, so a small trusted set judges mildly."""
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    counts = every.join(bucket_counts(docs, "raw"), "bucket", "left").join(bucket_counts(trusted, "target"), "bucket", "left").fillna(0)
+    counts = every.join(bucket_counts(docs, trusted_ids), "bucket", "left").fillna(0)
     totals = counts.agg(F.collect_list(F.struct("bucket", "raw", "target")).alias("c"), F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
     corpus = lambda e: (e["raw"] + 1) / (F.col("raws") + BUCKETS)
     ratio = lambda e: F.log((e["target"] / corpus(e) + BUCKETS) / (F.col("targets") + BUCKETS))
@@ -95,18 +95,15 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """(doc_id, text, ...) -> doc_id, the text statistics, base_failed, ratio and kept, one row per row.
 
-    `trusted_ids` (doc_id) names the trusted documents; TRUSTED_DOCUMENTS of
-    them, chosen by hash, set the target distribution, all documents the
-    corpus distribution. base_failed: under ten words, or more than a fifth of
+    `trusted_ids` (doc_id) names the trusted documents; all of them set the
+    target distribution, all documents the corpus distribution. base_failed: under ten words, or more than a fifth of
     the words in repeated windows. ratio is the mean log-likelihood ratio of a
     text's words, 0 for a text without any; documents that
     passed the base rules are kept if it reaches `least_ratio`. Without
     trusted documents every ratio is computed against a uniform target.
     """
     docs = docs.select("doc_id", "text")
-    chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    trusted = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-    ratios = saved(likelihood_ratios(docs, trusted), "likelihood-ratios").scalar()
+    ratios = saved(likelihood_ratios(docs, trusted_ids), "likelihood-ratios").scalar()
     scored = docs.select("doc_id", "text", ratios.alias("ratios")).select("doc_id", text_statistics(F.col("text"), F.col("ratios")).alias("s"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return scored.select("doc_id", "s.*").withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least_ratio))

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from plantpulse.llm.quality_rules import judge_documents
+from plantpulse.llm.quality_rules import bucket_counts, judge_documents
 
 
 def counted(text):
@@ -42,3 +42,9 @@ def test_junk_is_dropped_and_odd_rows_have_results(spark):
     assert all(r.kept == (r.doc_id < 60) for r in rows if r.doc_id < 80)
     assert judge_documents(docs.limit(0), trusted).collect() == []
     assert len(judge_documents(docs, trusted.limit(0)).collect()) == len(rows)
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('word', id % 7, ' rare', id) as text").cache()
+    counts = bucket_counts(docs, docs.select("doc_id")).collect()
+    assert sum(r.raw for r in counts) >= 12000 and all(r.raw == r.target for r in counts)
