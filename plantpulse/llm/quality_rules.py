@@ -1,4 +1,4 @@
-"""Keep or drop documents by text statistics and by how much their words resemble trusted text.
+"""Keep or drop documents by text statistics and by how much their words and word pairs resemble trusted text.
 
 Everything here is built from SQL functions; no document leaves the JVM.
 """
@@ -16,12 +16,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 SPACE = r"[\x20\x09-\x0D]"
 SPACES = " \t\n\x0b\x0c\r"
-#: Words are counted in so many hash buckets.
+#: Words and word pairs are counted in so many hash buckets.
 BUCKETS = 1 << 14
 #: Words in the windows whose repetition counts.
 REPEAT_WINDOW = 5
-#: Mean log-likelihood ratio below which a document is dropped.
-LEAST_RATIO = -0.4
+#: Mean log-likelihood ratio below which a document is dropped: just under the lowest of 3330 trusted documents, -0.05.
+LEAST_RATIO = -0.06
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,6 +35,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def with_pairs(words: Column) -> Column:
+    """The hashes of words, then one for each two words in a row."""
+    return F.concat(words, F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, i: F.xxhash64(F.get(words, i), w)))
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words inside windows of five words that occur twice or more in the text."""
     n = F.size(words)
@@ -54,10 +59,10 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_statistics(text: Column, ratios: Column) -> Column:
-    """A struct of the counts that the base rules look at, 0 for a null text, and the mean of `ratios` over words."""
+    """A struct of the counts that the base rules look at, 0 for a null text, and the mean of `ratios` over words and word pairs."""
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     long = lambda c: F.coalesce(c, F.lit(0)).cast("long")
-    total = lambda words: F.aggregate(words, F.lit(0.0), lambda acc, h: acc + F.get(ratios, F.pmod(h, F.lit(BUCKETS)).cast("int")))
+    total = lambda hashes: F.aggregate(hashes, F.lit(0.0), lambda acc, h: acc + F.get(ratios, F.pmod(h, F.lit(BUCKETS)).cast("int")))
     return bound(
         word_hashes(text),
         lambda words: F.struct(
@@ -66,17 +71,17 @@ def text_statistics(text: Column, ratios: Column) -> Column:
             long(F.regexp_count(text, F.lit(SYMBOL))).alias("n_symbols"),
             long(bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.coalesce(F.try_divide(total(words), F.size(words)), F.lit(0.0)).alias("ratio"),
+            F.coalesce(F.try_divide(total(with_pairs(words)), 2 * F.size(words) - 1), F.lit(0.0)).alias("ratio"),
         ),
     )
 
 
 def bucket_counts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """(bucket, raw, target): how many words of all documents and of the trusted ones fall into each bucket."""
+    """(bucket, raw, target): how many words and word pairs of all documents and of the trusted ones fall into each bucket."""
     ids = trusted_ids.select("doc_id", F.lit(1).alias("trusted")).distinct()
     marked = docs.join(ids.hint("merge"), "doc_id", "left")  # the ids grow with the corpus, so they are not broadcast
-    words = marked.select("trusted", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    return words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
+    hashes = marked.select("trusted", F.explode(bound(word_hashes(F.col("text")), with_pairs)).alias("hash"))
+    return hashes.groupBy(F.pmod("hash", F.lit(BUCKETS)).cast("int").alias("bucket")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
 
 
 def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float
     `trusted_ids` (doc_id) names the trusted documents; all of them set the
     target distribution, all documents the corpus distribution. base_failed: under ten words, or more than a fifth of
     the words in repeated windows. ratio is the mean log-likelihood ratio of a
-    text's words, 0 for a text without any; documents that
+    text's words and word pairs, 0 for a text without any; documents that
     passed the base rules are kept if it reaches `least_ratio`. Without
     trusted documents every ratio is computed against a uniform target.
     """

@@ -48,3 +48,14 @@ def test_every_trusted_document_counts(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "concat('word', id % 7, ' rare', id) as text").cache()
     counts = bucket_counts(docs, docs.select("doc_id")).collect()
     assert sum(r.raw for r in counts) >= 12000 and all(r.raw == r.target for r in counts)
+
+
+def test_order_of_words_counts(spark):
+    # Made-up texts: all use the same words, the last twenty repeat each of them four times.
+    word = lambda i: f"word{i % 300}"
+    good = [" ".join(word(5 * k + i) for i in range(80)) for k in range(60)]
+    stuttering = [" ".join(word(15 * k + i // 4) for i in range(80)) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate(good + stuttering)), "doc_id long, text string")
+    rows = judge_documents(docs, docs.where("doc_id < 60")).collect()
+    assert not any(r.base_failed for r in rows)
+    assert max(r.ratio for r in rows if r.doc_id >= 60) < min(r.ratio for r in rows if r.doc_id < 60) - 0.1
