@@ -22,34 +22,39 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold the main text.
-NEVER = frozenset("aside button dialog footer form head iframe menu nav noscript option script search select style svg template textarea title".split())
+NEVER = frozenset("aside button dialog footer head iframe menu nav noscript option script search select style svg template textarea title".split())
 #: Elements and words in class, id or role that mark the main text.
 MAIN, MAIN_WORDS = frozenset(("article", "main")), frozenset("article articlebody content entry main post story".split())
-#: Words in class, id or role that mark everything else.
+#: Words in class, id or role that mark everything else, unless they stand around the whole page's text.
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies copyright disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that mark readers' comments, where each may be an article.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+#: What text costs as content inside a mark, at most.
+MARK_COST = 16.0
 #: An element of the first kind ends open ones of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("article aside body button details dialog div dl fieldset figure footer form header main menu nav ol section table td th ul".split())
 
 
 class Blocks(HTMLParser):
-    """Text blocks of a page as [text, characters in links, prior, chain of parent numbers, in a heading]."""
+    """Text blocks of a page as [text, characters in links, prior, chain of parent numbers, in a heading, marks around it]."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple] = []
-        self.stack: list[tuple[str, int, float]] = [("", 0, -0.5)]
+        self.stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, -0.5, ())]
+        self.of_comments: list[bool] = []  # for each mark
         self.parts: list[str] = []
         self.linked = self.links = self.count = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((text, self.linked, self.stack[-1][2], [n for tag, n, _ in self.stack[-5:] if tag in BLOCKS or not tag], any(tag[:1] == "h" and tag[1:].isdigit() for tag, _, _ in self.stack)))
+            self.found.append((text, self.linked, self.stack[-1][2], [n for tag, n, *_ in self.stack[-5:] if tag in BLOCKS or not tag], any(tag[:1] == "h" and tag[1:].isdigit() for tag, *_ in self.stack), self.stack[-1][3]))
         self.parts.clear()
         self.linked = 0
 
@@ -69,21 +74,27 @@ class Blocks(HTMLParser):
                         break
                 elif self.stack[k][0] in SCOPES:
                     break
-        prior = self.stack[-1][2]
+        prior, marks = self.stack[-1][2:]
         words = {w for name, value in attrs if name in ("class", "id", "role", "itemprop") and value for w in re.split(r"[^a-z]+", value.lower())} if attrs else ()
-        if tag in NEVER or (words and not OTHER_WORDS.isdisjoint(words) and tag not in MAIN and tag not in ("html", "body")):
+        if tag in NEVER:
             prior = -100.0
         elif prior > -100.0:
-            if tag in MAIN or (words and not MAIN_WORDS.isdisjoint(words)):
+            in_comments = any(self.of_comments[m] for m in marks)
+            if tag in MAIN and not in_comments:
+                prior, marks = 6.0, ()
+            elif words and not MAIN_WORDS.isdisjoint(words):
                 prior = 6.0
             elif tag == "header":
                 prior = 0.0 if prior > 0 else -100.0
+            if tag == "form" or (words and not OTHER_WORDS.isdisjoint(words) and tag not in MAIN and tag not in ("html", "body")):
+                marks = (*marks, len(self.of_comments))
+                self.of_comments.append(bool(words) and not COMMENT_WORDS.isdisjoint(words))
         self.count += 1
         self.links += tag == "a"
-        self.stack.append((tag, self.count, prior))
+        self.stack.append((tag, self.count, prior, marks))
 
     def close_from(self, k: int) -> None:
-        self.links -= sum(tag == "a" for tag, _, _ in self.stack[k:])
+        self.links -= sum(tag == "a" for tag, *_ in self.stack[k:])
         del self.stack[k:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -166,6 +177,28 @@ def source_side(scores: list[float], near: list[dict[int, float]], nodes: list[i
                 path.append(step)
 
 
+def mark_costs(found: list[tuple], of_comments: list[bool]) -> dict[int, float]:
+    """What each mark adds to the cost of the text inside it.
+
+    A mark counts in full when a fair share of the text, a small one for
+    comments, stands outside it and inside fewer marks. One around nearly all
+    of the text describes the page and costs next to nothing.
+    """
+    inside, depth, at_depth = {}, {}, {}
+    for text, linked, prior, _, _, marks in found:
+        weight = max(0.0, min(len(text) / 60, 3.0) - 4 * linked / len(text)) if prior > -100 else 0.0
+        at_depth[len(marks)] = at_depth.get(len(marks), 0.0) + weight
+        for level, mark in enumerate(marks):
+            inside[mark] = inside.get(mark, 0.0) + weight
+            depth[mark] = level
+    costs = {}
+    for mark, weight in inside.items():
+        outside = sum(w for level, w in at_depth.items() if level <= depth[mark])
+        share = outside / (outside + weight) if outside else 0.0
+        costs[mark] = MARK_COST * min(1.0, share / (0.05 if of_comments[mark] else 0.25)) ** 2
+    return costs
+
+
 def main_text(html: str | None) -> str:
     """The main text's blocks in page order, joined by blank lines; white space in a block is one space."""
     if not html:
@@ -174,9 +207,10 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.flush()
+    costs = mark_costs(parser.found, parser.of_comments)
     scores, edges, last_under = [], [], {}
-    for i, (text, linked, prior, parents, heading) in enumerate(parser.found):
-        scores.append(prior + min(len(text) / 60, 3.0) + heading - 4 * min(1.0, linked / len(text)) if prior > -100 else prior)
+    for i, (text, linked, prior, parents, heading, marks) in enumerate(parser.found):
+        scores.append(prior + min(len(text) / 60, 3.0) + heading - 4 * min(1.0, linked / len(text)) - sum(costs[m] for m in marks) if prior > -100 else prior)
         if i:
             edges.append((i - 1, i, 0.5))
         for level, parent in enumerate(reversed(parents)):

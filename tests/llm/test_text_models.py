@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plantpulse.llm.chat_format import conversation_digests, format_conversations
-from plantpulse.llm.html_text import content_side, extract_pages
+from plantpulse.llm.html_text import content_side, extract_pages, main_text
 from plantpulse.llm.quality_model import score, train
 from plantpulse.llm.token_counts import attribute, encoder, read_vocabulary, section_tokens
 
@@ -45,6 +45,17 @@ def test_page_text(spark):
     assert extract_pages(pages.limit(0)).collect() == []
 
 
+def test_marks_around_the_whole_page():
+    # Made-up pages.
+    body = [f"Paragraph {i} tells at some length what happened on the {i}th day of the journey through the hills." for i in range(4)]
+    text, comment = "".join(f"<p>{b}</p>" for b in body), "<p>I read this with great pleasure and would like to add that I was there too.</p>"
+    comments = f'<div id="comments"><article>{comment * 5}</article></div>'
+    notice = '<div class="cookie-notice">We use cookies to make this site better for all of its readers.</div>'
+    for start, end in (('<div class="content no-sidebar">', "</div>"), ("<form action=x>", "</form>"), ('<div class="has-sidebar"><main>', "</main></div>"), ('<div class="with-sidebar"><div>', "</div></div>")):
+        assert main_text(f"<body>{start}{notice}{text}{comments}{end}<footer>Copyright</footer></body>") == "\n\n".join(body)
+    assert main_text(f"<body><div>{text}</div>{notice}{comments}<aside><article>{comment}</article></aside></body>") == "\n\n".join(body)
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some with the template's own control strings and escapes.
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<\\\\|", "é\n", "", None, "a" * 100000]
