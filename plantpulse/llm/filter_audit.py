@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm.quality_rules import WORD
@@ -88,15 +88,14 @@ def audit_filters(docs: DataFrame, labels: DataFrame, part: str = "lang") -> Dat
     a 1 counts. Rows repeated with their id are no copies of each other; a null
     id is neither smaller nor larger than others. An empty table gives no rows.
     """
-    names = ["".join(order) for order in permutations(FILTERS)]
-    orders = F.lit([[1 << FILTERS.index(letter) for letter in name] for name in names])
+    names = F.split(F.lit(" ".join("".join(order) for order in permutations(FILTERS))), " ")
+    bit = lambda letter: F.pow(F.lit(2), F.instr(F.lit(FILTERS), letter) - 1).cast("int")
+    orders = F.transform(names, lambda name: F.transform(F.split(name, ""), bit))
     cells = verdicts(docs, labels, part).groupBy("part", "mask").agg(F.count("*").alias("n"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"))
     parts = cells.select("part", played(F.col("mask"), orders).alias("seen")).groupBy("part").agg(F.collect_list("seen").alias("cells"))  # a cell for each mask, 32 at most
     totals = parts.select("part", F.aggregate(F.slice("cells", 2, 1 << len(FILTERS)), F.get("cells", F.lit(0)), added).alias("seen"))
-    places = F.posexplode("seen").alias("place", "counts")
-    steps = totals.select("part", places).select(
-        "part", F.get(F.lit(names), F.floor(F.col("place") / len(FILTERS)).cast("int")).alias("filter_order"), (F.col("place") % len(FILTERS) + 1).alias("step"), "counts.*"
+    steps = totals.select("part", F.posexplode_outer("seen").alias("place", "counts")).select(
+        "part", F.get(names, F.floor(F.col("place") / len(FILTERS)).cast("int")).alias("filter_order"), (F.col("place") % len(FILTERS) + 1).alias("step"), "counts.*"
     )
-    letter = F.substring("filter_order", F.col("step"), F.lit(1))
-    removed = steps.groupBy(F.col("part").alias("of_part"), letter.alias("letter")).agg(F.sum("removed").alias("shapley"))
-    return steps.join(removed, (F.col("part") == F.col("of_part")) & (letter == F.col("letter"))).select("part", "filter_order", "step", *MEASURES, "shapley")
+    same_filter = Window.partitionBy("part", F.substring("filter_order", F.col("step"), F.lit(1)))
+    return steps.select("part", "filter_order", "step", *MEASURES, F.sum("removed").over(same_filter).alias("shapley"))

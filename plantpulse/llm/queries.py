@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.decontaminate import benchmark_hits
+from plantpulse.llm.filter_audit import audit_filters
 from plantpulse.llm.html_text import extract_pages
 from plantpulse.llm.jaccard_join import jaccard_groups
 from plantpulse.llm.line_dedup import remove_boilerplate
@@ -70,3 +71,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without any byte of a 200-byte passage that occurs elsewhere."""
     kept = remove_repeats(read_table(spark, folder, "documents"), least=200, keep_first=False)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from the documents of each language, for every order of applying them."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
