@@ -18,6 +18,7 @@ from plantpulse.llm.quality_rules import judge_documents
 from plantpulse.llm.source_mix import mix_sources
 from plantpulse.llm.substring_dedup import remove_repeats
 from plantpulse.llm.token_counts import read_vocabulary, section_tokens
+from plantpulse.llm.whitening import whiten
 from plantpulse.sources.tables import read_table
 
 
@@ -76,3 +77,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five text filters removes from the documents of each language, for every order of applying them."""
     return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four directions in which embeddings vary most, scaled to unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"), components=4)
