@@ -21,6 +21,8 @@ from plantpulse.llm.text_arrays import saved
 #: Entries are kept as whole multiples of 1 / STEPS, so that sums are exact.
 STEPS = 256
 BLOCK_VECTORS = 4096
+#: Sums of single tasks are merged by so many tasks before they go to the driver.
+MERGING_TASKS = 8
 LARGEST = float(2**63)
 
 
@@ -48,20 +50,22 @@ def _pack(dimensions: int):
     return run
 
 
-def totals(blocks: DataFrame, dimensions: int, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of `measure(vectors)` over all blocks, added up within tasks first."""
+def _add(batches: Iterable[pa.RecordBatch], measure: Callable[[pa.Scalar], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for value in batch.column(0):
+            total = measure(value) if total is None else total + measure(value)
+    if total is not None:
+        yield pa.record_batch([pa.array([total])], names=["total"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for block in batch.column("block"):
-                part = measure(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, dimensions))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.record_batch([np.arange(total.size), total.ravel()], names=["place", "value"])
-
-    added = blocks.mapInArrow(run, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    return added["value"].to_numpy()[np.argsort(added["place"].to_numpy())]
+
+def totals(blocks: DataFrame, dimensions: int, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    """The sum of the flat arrays `measure(vectors)` over all blocks: within tasks first, then within a few merging tasks."""
+    of_block = lambda value: measure(np.frombuffer(value.as_buffer(), np.int64).reshape(-1, dimensions)).ravel()
+    schema = f"total array<{kind}>"
+    parts = blocks.mapInArrow(lambda batches: _add(batches, of_block), schema)
+    merged = parts.repartition(MERGING_TASKS).mapInArrow(lambda batches: _add(batches, lambda value: value.values.to_numpy()), schema)
+    return np.sum([r.total for r in merged.collect()], axis=0)
 
 
 def _project(n: int, sums: np.ndarray, projection: np.ndarray, explained: np.ndarray, error: float):
