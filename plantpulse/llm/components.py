@@ -12,9 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Edges (a, b) of longs -> (node, component), component the smallest node reachable.
 
     Alternates two steps until nothing changes: every node hands its larger
-    neighbours, then its smaller ones, to its smallest neighbour. The smallest
-    neighbour is a pre-aggregated minimum, so a node with very many neighbours
-    is no bottleneck; the edges never grow in number. Edges from a node to
+    neighbours, then its smaller ones, to its smallest neighbour. The edges
+    never grow in number. All edges of one node, 16 bytes each, are read by one
+    task, which spills but isn't split. Edges from a node to
     itself and edges with a null end are ignored.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

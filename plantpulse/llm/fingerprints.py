@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.llm.hash_sets import PLACES, constant, hash_set, in_set
 from plantpulse.llm.quality_rules import WORD, bound
 
 #: Terms count if they stand in this share of all documents: natural logarithms of 1 / share between 1.6 and 7.6.
@@ -26,24 +27,6 @@ DIGITS = 4
 NOTHING = "-"
 
 
-def term_set(hashes: DataFrame) -> DataFrame:
-    """(hash) -> one row with an array: a bit for each value of the upper 16 and lower 6 bits of a hash, set for those given."""
-    bits = hashes.groupBy(F.shiftrightunsigned("hash", 48).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits"))
-    every = hashes.sparkSession.range(1 << 16).select(F.col("id").alias("place"))
-    filled = every.join(bits, "place", "left").select(F.struct("place", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("b"))
-    return filled.agg(F.transform(F.array_sort(F.collect_list("b")), lambda b: b["bits"]).alias("bits"))
-
-
-def constant(bits: DataFrame) -> Column:
-    """The bits of a `term_set` as a constant, which functions inside lambdas can read without copying it for every row."""
-    return F.split(F.lit(",".join(map(str, bits.first()["bits"]))), ",").cast("array<bigint>")
-
-
-def in_set(bits: Column, hashed: Column) -> Column:
-    # a shift looks at the lower six bits of its distance only
-    return F.call_function("shiftright", F.get(bits, F.shiftrightunsigned(hashed, 48).cast("int")), hashed.bitwiseAND(63).cast("int")).bitwiseAND(1) == 1
-
-
 def hashed_terms(text: Column) -> Column:
     """Hashes of the words of a text, without regard to case."""
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
@@ -51,11 +34,11 @@ def hashed_terms(text: Column) -> Column:
 
 def lexicon(docs: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE) -> DataFrame:
     """The set of terms that stand in a share of the documents between the two, as one row."""
-    # a term is its 22 bits that `term_set` looks at
-    terms = F.array_distinct(F.transform(hashed_terms(F.col("text")), lambda t: t.bitwiseAND(~((1 << 48) - 1) | 63)))
+    # a term is those 22 bits of its hash that a `hash_set` looks at
+    terms = F.array_distinct(F.transform(hashed_terms(F.col("text")), lambda t: t.bitwiseAND(~((1 << (64 - PLACES)) - 1) | 63)))
     counts = docs.select(F.explode(terms).alias("hash")).groupBy("hash").agg(F.count("*").alias("documents"))
     n = F.broadcast(docs.agg(F.count("*").alias("n")))
-    return term_set(counts.join(n).where(F.col("documents").between(F.col("n") * least_share, F.col("n") * most_share)).select("hash"))
+    return hash_set(counts.join(n).where(F.col("documents").between(F.col("n") * least_share, F.col("n") * most_share)).select("hash"))
 
 
 def quarters(terms: Column, bits_from: int) -> Column:

@@ -20,6 +20,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html iframe legend li main menu nav noscript ol option p pre search section select summary "
     "svg table tbody td template textarea tfoot th thead title tr ul".split()
 )
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold the main text.
 NEVER = frozenset("aside button dialog footer head iframe menu nav noscript option script search select style svg template textarea title".split())
@@ -33,6 +34,10 @@ OTHER_WORDS = frozenset(
 )
 #: Those of them that mark readers' comments, where each may be an article.
 COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+#: What speaks for text without any mark: against it if the page marks its main text, for it otherwise.
+OUTSIDE, UNMARKED = -0.5, 0.25
+#: Share of a tie that is left between blocks that differ in what marks them, or of which one consists of links.
+UNLIKE = 0.1
 #: What text costs as content inside a mark, at most.
 MARK_COST = 16.0
 #: An element of the first kind ends open ones of the second.
@@ -46,15 +51,15 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple] = []
-        self.stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, -0.5, ())]
+        self.stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, OUTSIDE, ())]
         self.of_comments: list[bool] = []  # for each mark
         self.parts: list[str] = []
-        self.linked = self.links = self.count = 0
+        self.linked = self.links = self.headings = self.count = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((text, self.linked, self.stack[-1][2], [n for tag, n, *_ in self.stack[-5:] if tag in BLOCKS or not tag], any(tag[:1] == "h" and tag[1:].isdigit() for tag, *_ in self.stack), self.stack[-1][3]))
+            self.found.append((text, self.linked, self.stack[-1][2], [n for tag, n, *_ in self.stack[-5:] if tag in BLOCKS or not tag], self.headings > 0, self.stack[-1][3]))
         self.parts.clear()
         self.linked = 0
 
@@ -91,10 +96,12 @@ class Blocks(HTMLParser):
                 self.of_comments.append(bool(words) and not COMMENT_WORDS.isdisjoint(words))
         self.count += 1
         self.links += tag == "a"
+        self.headings += tag in HEADINGS
         self.stack.append((tag, self.count, prior, marks))
 
     def close_from(self, k: int) -> None:
         self.links -= sum(tag == "a" for tag, *_ in self.stack[k:])
+        self.headings -= sum(tag in HEADINGS for tag, *_ in self.stack[k:])
         del self.stack[k:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -200,7 +207,11 @@ def mark_costs(found: list[tuple], of_comments: list[bool]) -> dict[int, float]:
 
 
 def main_text(html: str | None) -> str:
-    """The main text's blocks in page order, joined by blank lines; white space in a block is one space."""
+    """The main text's blocks in page order, joined by blank lines; white space in a block is one space.
+
+    On a page that marks no main text, blocks stay however short they are,
+    unless their links, marks or neighbours speak against them.
+    """
     if not html:
         return ""
     parser = Blocks()
@@ -208,14 +219,22 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     costs = mark_costs(parser.found, parser.of_comments)
-    scores, edges, last_under = [], [], {}
+    scores, edges, kinds, last_under = [], [], [], {}
+    marked = any(block[2] > 0 for block in parser.found)
+
+    def tie(a: int, weight: float) -> None:
+        edges.append((a, i, weight if kinds[a] == kinds[i] else weight * UNLIKE))
+
     for i, (text, linked, prior, parents, heading, marks) in enumerate(parser.found):
+        if prior == OUTSIDE and not marked:
+            prior = UNMARKED
         scores.append(prior + min(len(text) / 60, 3.0) + heading - 4 * min(1.0, linked / len(text)) - sum(costs[m] for m in marks) if prior > -100 else prior)
+        kinds.append((prior, 2 * linked > len(text), marks))
         if i:
-            edges.append((i - 1, i, 0.5))
+            tie(i - 1, 0.5)
         for level, parent in enumerate(reversed(parents)):
             if parent in last_under and last_under[parent] != i - 1 or level == 1 and parent in last_under:
-                edges.append((last_under[parent], i, 0.5 / (1 + level)))
+                tie(last_under[parent], 0.5 / (1 + level))
             last_under[parent] = i
     labels = content_side(scores, edges)
     return "\n\n".join(block[0] for block, keep in zip(parser.found, labels) if keep)

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm.components import connected_components
+from plantpulse.llm.hash_sets import hash_set, in_set
 from plantpulse.llm.text_arrays import (
-    FOLDED_CODES, NOT_SPACE, U, find_words, mixed, running_hash, saved, shingle_hashes, span_hash, text_blocks, whole_groups,
+    FOLDED_CODES, NOT_SPACE, U, find_words, mixed, running_hash, saved, shingle_hashes, span_hash, text_blocks, unused_name, whole_groups,
 )
 
 #: Shingles of one group's slice; a group with more is dealt into slices, and every two of them are joined in a task.
@@ -32,6 +33,8 @@ SLICE_SHINGLES = 3 << 21
 DEALS = 8
 #: Parts of neighbouring texts that are held in memory to send equal ones as one row.
 HELD_PARTS = 1 << 18
+#: Upper bits of a hash by which texts in some group are told from the others: a set of 2 MB.
+TEXT_PLACES = 18
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -260,7 +263,10 @@ def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
         .select("first.row_key", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("task"))
     )
-    texts = docs.select("row_key", "text").join(dealt, "row_key").select("task", "text")
+    dealt = saved(dealt, "group-tasks")
+    # texts outside all groups stay where they are; the list of the others grows with the corpus, so it is never broadcast
+    needed = saved(hash_set(dealt.select(F.col("row_key").alias("hash")), TEXT_PLACES), "group-texts").scalar()
+    texts = docs.select("row_key", "text").where(in_set(needed, F.col("row_key"), TEXT_PLACES)).join(dealt.hint("merge"), "row_key").select("task", "text")
     links = texts.repartition("task").sortWithinPartitions("task").mapInArrow(_join(width, percent), "a long, b long")
     final = connected_components(links).withColumnRenamed("node", "set_key")
     return described, sets.join(final, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("component"), "first")
@@ -290,5 +296,6 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     """
     described, classes = _classes(docs, width, percent)
     kept = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.row_key").unionByName(described.where("set_key is null").select("row_key"))
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return keyed.dropDuplicates(["_row_key"]).join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_semi").select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    return keyed.dropDuplicates([key]).join(kept.withColumnRenamed("row_key", key), key, "left_semi").select(*docs.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.llm.quality_rules import SPACES
+from plantpulse.llm.text_arrays import saved
 
 #: 2**12 registers: the relative standard error of an estimate is 1.04 / sqrt(2**12).
 SKETCH_BITS = 12
@@ -44,20 +45,22 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
     row_key = F.xxhash64("doc_id", "text")
     line_keys = F.transform(F.split("text", "\n"), lambda x: F.when(bare(x) != "", F.xxhash64(bare(x))))
     occurrences = docs.select(row_key.alias("row_key"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(line_keys)).alias("line")).where("line is not null")
-    found = widespread_lines(occurrences.select("line", "site"), least_sites)
+    # written first, so that the join below can split a very common line
+    found = saved(widespread_lines(occurrences.select("line", "site"), least_sites), "widespread-lines")
     hits = occurrences.select("row_key", "line").join(found, "line").groupBy("row_key").agg(F.collect_set("line").alias("boilerplate_keys"))
 
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", F.xxhash64(bare(x))), F.lit(False)))
+    lines = F.split("doc.text", "\n")
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", F.xxhash64(bare(x))), F.lit(False)))
+    # the document stays in one column, so that its own names can't clash with the others
     cleaned = (
-        docs.drop("n_lines", "n_removed", "boilerplate_keys").withColumn("row_key", row_key).join(hits, "row_key", "left").drop("row_key")
-        .withColumn("kept_lines", F.when(F.col("boilerplate_keys").isNotNull(), kept))
-        .withColumn("kept_text", F.array_join("kept_lines", "\n"))
+        docs.select(F.struct(*docs.columns).alias("doc"), row_key.alias("row_key")).join(hits, "row_key", "left")
+        .select("doc", F.when(F.col("boilerplate_keys").isNotNull(), kept).alias("kept_lines"))
     )
     applies = F.coalesce(F.exists("kept_lines", lambda x: bare(x) != ""), F.lit(False))
-    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
-    return (
-        cleaned.withColumn("n_removed", F.when(applies, n_lines - F.size("kept_lines")).otherwise(0).cast("long"))
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long"))
-        .withColumn("text", F.when(applies, F.col("kept_text")).otherwise(F.col("text")))
-        .drop("boilerplate_keys", "kept_lines", "kept_text")
+    n_lines = F.coalesce(F.size(lines), F.lit(0))
+    text = F.when(applies, F.array_join("kept_lines", "\n")).otherwise(F.col("doc.text")).alias("text")
+    return cleaned.select(
+        *[text if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns if name not in ("n_lines", "n_removed")],
+        F.when(F.col("doc.text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
+        F.when(applies, n_lines - F.size("kept_lines")).otherwise(0).cast("long").alias("n_removed"),
     )

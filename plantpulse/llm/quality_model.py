@@ -99,8 +99,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     return fit(np.array([r[0] for r in rows]), [r[1] for r in rows], [r[2] for r in rows])
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """`docs` with a column score: the chance of label 1, from the whole text. A null or empty text gets the score of the bias alone."""
+def score(docs: DataFrame, model: tuple[np.ndarray, float], into: str = "score") -> DataFrame:
+    """`docs` with a column `into`: the chance of label 1, from the whole text. A null or empty text gets the score of the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), model[1]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
                 bucket, row = features(data, offsets)
                 mean = np.bincount(row, odds[bucket], end - first) / np.maximum(np.bincount(row, minlength=end - first), 1)
                 found.append(1 / (1 + np.exp(-(mean + bias))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found))], names=[*batch.schema.names, into])
 
-    docs = docs.drop("score")
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    docs = docs.drop(into)
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, DoubleType())]))

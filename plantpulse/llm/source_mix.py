@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantpulse.llm.text_arrays import saved
+from plantpulse.llm.text_arrays import saved, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Steps of the priority scale; budgets are first cut by step, then inside the one step they fall into.
@@ -99,6 +99,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
     often as all of them together.
     """
     taken = mix_sources(docs, weights, share, most_epochs, seed).groupBy("row_key").agg(F.sum("copies").alias("epochs")).where("epochs > 0")
-    keyed = docs.drop("epoch").withColumn("_row_key", row_key()).dropDuplicates(["_row_key"])
-    epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_epochs"))).alias("epoch")
-    return keyed.join(taken.toDF("_row_key", "_epochs"), "_row_key").select(*keyed.drop("_row_key").columns, epochs)
+    docs = docs.drop("epoch")
+    key, times = unused_name(docs, "row_key"), unused_name(docs, "epochs")
+    epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.col(times))).alias("epoch")
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(taken.toDF(key, times), key).select(*docs.columns, epochs)

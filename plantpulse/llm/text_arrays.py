@@ -131,3 +131,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it as long as `df` has a column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

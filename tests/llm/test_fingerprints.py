@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantpulse.llm.fingerprints import fingerprint_documents, hashed_terms, in_set, lexicon, likeness
+from plantpulse.llm.fingerprints import fingerprint_documents, hashed_terms, lexicon, likeness
+from plantpulse.llm.hash_sets import in_set
 from plantpulse.llm.text_arrays import saved
 
 
