@@ -5,6 +5,12 @@ that the stage needs besides the documents, and returns the documents it
 keeps. Every stage but the last returns the columns of its input. `run` writes
 what a stage keeps to the cluster's shared folder before the next one starts,
 so lost executors cost the current stage's tasks at most.
+
+Further columns of the documents come through unchanged whatever their names;
+only the last stage replaces a column `epoch`. A null text counts as empty: it
+is judged by the quality model like any other text, and the mix never takes a
+document without words. From the near-duplicate join on, rows equal in doc_id
+and text are one. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -17,21 +23,23 @@ from plantpulse.llm.jaccard_join import keep_one_of_each_group
 from plantpulse.llm.line_dedup import remove_boilerplate
 from plantpulse.llm.quality_model import LEAST_SCORE, score, train
 from plantpulse.llm.source_mix import mixed_documents
-from plantpulse.llm.text_arrays import saved
+from plantpulse.llm.text_arrays import saved, unused_name
 from plantpulse.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, does not reject."""
     model = train(docs, read_table(spark, folder, "labels").withColumnRenamed("quality", "label"))
-    return score(docs, model).where(F.col("score") >= LEAST_SCORE).select(*docs.columns)
+    name = unused_name(docs, "score")
+    return score(docs, model, name).where(F.col(name) >= LEAST_SCORE).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that ten or more sources carry; n_chars follows the text."""
-    cleaned = remove_boilerplate(docs)
+    own = [name for name in docs.columns if name not in ("n_lines", "n_removed")]
+    cleaned = remove_boilerplate(docs.select(*own, *[F.col(name).alias(unused_name(docs, name)) for name in docs.columns if name not in own]))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    return cleaned.withColumn("n_chars", n_chars).select(*docs.columns)
+    return cleaned.select(*[n_chars.alias(c) if c == "n_chars" else F.col(c if c in own else unused_name(docs, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("row_key")
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(hits, "row_key", "left_anti").select(*docs.columns)
+    key = unused_name(docs, "row_key")
+    hits = benchmark_hits(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select(F.col("row_key").alias(key))
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(hits, key, "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
