@@ -67,3 +67,8 @@ def database_from_env(env: dict[str, str] | None = None) -> DatabaseSettings:
         raw_table=env.get("PLANTPULSE_DB_RAW_TABLE", "machine_sensors"),
         aggregate_table=env.get("PLANTPULSE_DB_AGGREGATE_TABLE", "sensor_aggregates"),
     )
+
+
+def lake_from_env(env: dict[str, str] | None = None) -> str | None:
+    """The folder of the lasting tables."""
+    return (os.environ if env is None else env).get("PLANTPULSE_LAKE")

@@ -2,7 +2,7 @@
 
 Rows older than `now - 90 days` expire. Whole UTC days before the cutoff are
 dropped as partitions (the catalog removes their files); the cutoff's own day
-is rewritten with its remaining rows by a dynamic partition overwrite. Days
+is rewritten with its remaining rows. Days
 after the cutoff are not read at all. The aggregate table is not touched.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators.readings import as_instant
-from plantpulse.sinks.tables import DAY, overwrite_partitions, utc_day
+from plantpulse.sinks.lake import keep_where, replace_day
+from plantpulse.sinks.tables import DAY, utc_day
 from plantpulse.functions.time import utc_wall_clock
-from plantpulse.session import shared_dir
 
 RETENTION = timedelta(days=90)
 
@@ -51,22 +51,22 @@ def _table_days(spark: SparkSession, table: str) -> list[date]:
 
 
 def apply_retention(spark: SparkSession, table: str, now, retention: timedelta = RETENTION) -> None:
-    """Apply the policy to a day-partitioned raw table; running it twice changes nothing."""
+    """Apply the policy to a day-partitioned raw table; running it twice changes nothing.
+
+    The files of a table that the catalog does not manage stay when a partition
+    is dropped, so there the days are overwritten with nothing first.
+    """
     cutoff = cutoff_of(now, retention)
     cutoff_day = cutoff.date()
     days = _table_days(spark, table)
     expired = [d for d in days if d < cutoff_day]
+    if expired and spark.catalog.getTable(table).tableType == "EXTERNAL":
+        nothing = spark.createDataFrame([], spark.table(table).schema)
+        for day in expired:
+            replace_day(spark, table, day, nothing)
+        days, expired = _table_days(spark, table), []
     if expired:
         specs = ", ".join(f"PARTITION ({DAY} = DATE'{d.isoformat()}')" for d in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     if cutoff_day in days and cutoff != datetime.combine(cutoff_day, datetime.min.time(), cutoff.tzinfo):
-        boundary = spark.table(table).where(F.col(DAY) == F.lit(cutoff_day))
-        remaining = boundary.where(F.col("ts") >= F.lit(cutoff))
-        if remaining.limit(1).count() == 0:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({DAY} = DATE'{cutoff_day.isoformat()}')")
-        else:
-            # The rows are read from the partition they will replace: cut the
-            # lineage first with a reliable checkpoint in the shared folder.
-            shared_dir(spark)
-            staged = remaining.checkpoint(eager=True)
-            overwrite_partitions(staged, table)
+        keep_where(spark, table, cutoff_day, F.col("ts") >= F.lit(cutoff))

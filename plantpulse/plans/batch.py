@@ -10,19 +10,21 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.config import broker_from_env, database_from_env
+from plantpulse.config import broker_from_env, database_from_env, lake_from_env
 from plantpulse.functions import arrays as A
 from plantpulse.functions.time import utc_wall_clock
 from plantpulse.operators import arrival, parse, readings as R, retention, series, windows
 from plantpulse.operators.publish import readings_as_records
 from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
-from plantpulse.session import run_dir
+from plantpulse.session import run_dir, shared_dir
 from plantpulse.sinks import tables as T
 from plantpulse.sinks.jdbc import append_raw_jdbc
+from plantpulse.sinks.lake import Lake, aggregate_rows, open_lake, quarantine_rows, raw_rows, replace_contents
 from plantpulse.sources.tables import read_table, spread
 from plantpulse.sources.topic import read_topic, records_as_text
 
@@ -326,18 +328,9 @@ def normalize_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return parse.event_times(_decoded(spark, folder))
 
 
-def _land_topic(spark: SparkSession, folder: str, database: str | None = None) -> tuple[str, str, str]:
-    """Parse the topic once: accepted rows to the raw table, rejects to quarantine.
-
-    The tables go to `database`, which must not hold them yet, or to a new one.
-    """
-    if database is None:
-        database = T.new_database(spark)
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        taken = {"machine_sensors", "quarantine", "sensor_aggregates"} & set(T.list_tables(spark, database, include_temporary=False))
-        if taken:
-            raise ValueError(f"database {database} already holds {', '.join(sorted(taken))}")
+def _land_topic(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """Parse the topic once: accepted rows to the raw table, rejects to quarantine, in a new database."""
+    database = T.new_database(spark)
     raw = T.create_raw_table(spark, f"{database}.machine_sensors")
     quarantine = f"{database}.quarantine"
     spark.sql(f"CREATE TABLE {quarantine} (partition INT, offset BIGINT, raw STRING, reason STRING) USING parquet")
@@ -356,19 +349,35 @@ def raw_readings_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(raw).select(*RAW_COLUMNS).transform(R.with_wall_clock)
 
 
-def backfill_aggregates_from_topic(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+def backfill_aggregates_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Reprocess the whole topic: raw table, quarantine, and every aggregate row.
 
-    The tables are `machine_sensors`, `quarantine` and `sensor_aggregates` of
-    `database` (a new one by default). Aggregates are computed from the landed raw table, so the topic is parsed
+    The tables are `machine_sensors`, `quarantine` and `sensor_aggregates` of a
+    new database. Aggregates are computed from the landed raw table, so the topic is parsed
     once and the aggregate stage starts from a written table.
     """
-    database, raw, _ = _land_topic(spark, folder, database)
+    database, raw, _ = _land_topic(spark, folder)
     aggregates = T.create_aggregate_table(spark, f"{database}.sensor_aggregates")
     T.append_aggregates(windows.aggregate_table_rows(spark.table(raw), 60, 30), aggregates)
     return spark.table(aggregates).select(*AGGREGATE_COLUMNS)
 
 
+def backfill_lake(spark: SparkSession, folder: str, lake: Lake) -> None:
+    """Make the tables of a lake hold what the whole topic gives, however often this runs."""
+    decoded = T.stored(_decoded(spark, folder), "decoded-topic")
+    replace_contents(lake.raw, raw_rows(parse.raw_rows(decoded)))
+    replace_contents(lake.quarantine, quarantine_rows(decoded))
+    replace_contents(lake.aggregates, aggregate_rows(windows.aggregate_table_rows(spark.table(lake.raw), 60, 30)))
+
+
+def backfill_persistent_tables(spark: SparkSession, folder: str, lake_folder: str | None = None) -> DataFrame:
+    """Backfill the lasting tables of the lake that the settings name; rows per table and day."""
+    lake = open_lake(spark, lake_folder or lake_from_env() or f"{shared_dir(spark)}/lake")
+    backfill_lake(spark, folder, lake)
+    counts = [spark.table(table).groupBy(F.lit(kind).alias("table_kind"), "day").agg(F.count("*").alias("row_count")) for kind, table in lake.tables.items()]
+    return T.stored(reduce(DataFrame.unionByName, counts), "lake-counts")  # what this run left, should another follow
+
+
 SENSOR_EVENTS_SQL = """
 SELECT window.start AS window_start, window.end AS window_end, machine_id, sensor_type,
        AVG(value) AS avg_value, MIN(value) AS min_value, MAX(value) AS max_value,

@@ -10,11 +10,19 @@ its sinks and checkpoints there, and a later call resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantpulse.schemas import AGGREGATE, AGGREGATE_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS, RAW_COLUMNS
+from plantpulse.functions.time import utc_wall_clock
+from plantpulse.operators.arrival import late_readings
+from plantpulse.operators.compaction import machine_days, merge_closed_days
+from plantpulse.operators.corrections import complete_windows, correct_aggregates, places_of_readings
+from plantpulse.operators.readings import with_wall_clock
+from plantpulse.operators.retention import apply_retention
+from plantpulse.schemas import AGGREGATE, AGGREGATE_COLUMNS, QUARANTINE, QUARANTINE_COLUMNS, RAW_COLUMNS, SERIES_KEYS
 from plantpulse.session import run_dir
-from plantpulse.sinks.tables import DAY
+from plantpulse.sinks.lake import Lake, open_lake
+from plantpulse.sinks.tables import DAY, stored
 from plantpulse.streaming import jobs
 
 TOPIC = "plant-telemetry.readings"
@@ -101,3 +109,54 @@ def publish_readings_stream(spark: SparkSession, folder: str, topic: str = TOPIC
     base = work or run_dir(spark, "publish")
     jobs.drain([jobs.start_publish(spark, folder, topic, f"{base}/checkpoint", f"{base}/out")])
     return read_folder(spark, f"{base}/out", RECORDS)
+
+
+def _ingested_lake(spark: SparkSession, folder: str, lake_folder: str, **limits: int) -> Lake:
+    """The lake in `lake_folder` after the ingest job has taken in what is new in the topic."""
+    lake = open_lake(spark, f"{lake_folder}/tables")
+    jobs.drain(jobs.start_lake_ingest(spark, lake, f"{lake_folder}/progress", folder, **limits))
+    return lake
+
+
+def ingest_retention_job(spark: SparkSession, folder: str, now: str = "2026-12-26T12:00:00Z", work: str | None = None) -> DataFrame:
+    """Ingest the topic into lasting tables, then delete raw readings older than 90 days; the raw table afterwards.
+
+    Given the same `work` folder, a later run takes in new records only.
+    """
+    work = work or run_dir(spark, "ingest-retention")
+    lake = _ingested_lake(spark, folder, work)
+    apply_retention(spark, lake.raw, now)
+    return with_wall_clock(spark.table(lake.raw).select(*RAW_COLUMNS))
+
+
+def _accepted(spark: SparkSession, work: str) -> DataFrame:
+    """The accepted readings that the ingest job has taken in so far."""
+    return spark.read.parquet(f"{work}/progress/decoded").where("reason IS NULL")
+
+
+def late_window_corrections(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the aggregates, then complete all windows that closed before some of their readings arrived; those windows."""
+    work = work or run_dir(spark, "late-windows")
+    lake = _ingested_lake(spark, folder, work)
+    accepted = _accepted(spark, work)
+    arrivals = accepted.select("partition", "offset", "timestamp", *SERIES_KEYS, "event_time", "event_ms")
+    readings = accepted.select(*SERIES_KEYS, "value", F.col("event_time").alias("ts"))
+    corrections = stored(complete_windows(readings, late_readings(arrivals)), "window-corrections")
+    correct_aggregates(corrections, lake)
+    return corrections
+
+
+def readings_missing_from_aggregates(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """How many readings of each machine the streamed aggregates lack because their windows had closed."""
+    work = work or run_dir(spark, "missing-readings")
+    lake = _ingested_lake(spark, folder, work)
+    return places_of_readings(_accepted(spark, work), spark.table(lake.aggregates))
+
+
+def compact_raw_days(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Ingest the topic file by file, merge the files of closed days, and list what each day holds of each machine."""
+    work = work or run_dir(spark, "compact-days")
+    lake = _ingested_lake(spark, folder, work, max_files_per_trigger=1)
+    merge_closed_days(lake)
+    days = machine_days(lake)
+    return days.select("day", "machine_id", "reading_count", *[utc_wall_clock(F.col(c)).alias(c) for c in ("first_ts", "last_ts")], "file_count")

@@ -1,6 +1,7 @@
 """The streaming ingest job and its parts.
 
-The topic stream is decoded per record (no shuffle). Accepted readings go to
+The topic stream is decoded once, per record (no shuffle), into a folder that
+the other queries read as a stream. Accepted readings go to
 the raw sink with no watermark drop, rejected records to the quarantine sink,
 and the windowed aggregates run under a 5-second watermark in append mode, so
 each window is written once, when the watermark passes its end.
@@ -17,11 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from plantpulse.config import BrokerSettings
 from plantpulse.operators import parse, windows
 from plantpulse.operators.publish import readings_as_records
 from plantpulse.schemas import AGGREGATE_COLUMNS, NOT_NULL_RAW_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_READING
+from plantpulse.sinks.lake import BatchAppender, Lake, aggregate_rows, quarantine_rows, raw_rows
 from plantpulse.sinks.tables import DAY, enforce_not_null, utc_day
 from plantpulse.sources.tables import read_table_stream
 from plantpulse.sources.topic import read_topic_stream
@@ -53,6 +56,20 @@ def decoded_topic_stream(
     return parse.decode_records(read_topic_stream(spark, folder, broker, max_files_per_trigger, max_offsets_per_trigger))
 
 
+def start_landing(decoded: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Decoded records, accepted or not, as they arrive, for any number of later streams to read."""
+    return trigger.apply(decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint)).start(path)
+
+
+def landed_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records that `start_landing` wrote. Its commit log shows each batch as a whole or not at all.
+
+    A limit on files takes batches apart, which suits sinks of single records but not windows.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader).parquet(path)
+
+
 def raw_folder_rows(decoded: DataFrame) -> DataFrame:
     """Accepted readings with ts as UTC wall clock and their UTC day."""
     accepted = decoded.where(F.col("reason").isNull())
@@ -151,6 +168,26 @@ class IngestPaths:
     quarantine: str
     aggregates: str
     checkpoints: str
+    decoded: str | None = None
+
+    def landing(self) -> str:
+        return self.decoded or f"{self.checkpoints}/decoded"
+
+
+def start_decoding(
+    spark: SparkSession, path: str, checkpoint: str, folder: str | None, broker: BrokerSettings | None, trigger: Trigger,
+    max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None,
+) -> tuple[StreamingQuery, DataFrame]:
+    """Start the one query that decodes the topic, and return it with the stream of what it lands.
+
+    With an available-now trigger it has finished by then, so that the streams
+    after it find everything.
+    """
+    decoded = decoded_topic_stream(spark, folder, broker, max_files_per_trigger, max_offsets_per_trigger)
+    query = start_landing(decoded, path, checkpoint, trigger)
+    if trigger.available_now:
+        drain([query])
+    return query, landed_stream(spark, path, decoded.schema)
 
 
 def start_ingest_job(
@@ -163,27 +200,56 @@ def start_ingest_job(
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """The ingest job: raw readings, quarantine and window aggregates, as three queries.
+    """The ingest job: the topic is decoded once; raw readings, quarantine and window aggregates follow from that.
 
-    Each query keeps its own checkpoint; together they are the job. Returns
+    Each of the four queries keeps its own checkpoint; together they are the job. Returns
     the started queries (wait with `spark.streams.awaitAnyTermination()`).
     """
-    def decoded() -> DataFrame:
-        return decoded_topic_stream(spark, folder, broker, max_files_per_trigger, max_offsets_per_trigger)
-
+    landing, decoded = start_decoding(
+        spark, paths.landing(), f"{paths.checkpoints}/landing", folder, broker, trigger, max_files_per_trigger, max_offsets_per_trigger
+    )
     to_database = database is not None and bool(database.url)
     if to_database:
-        raw = start_raw_jdbc_sink(decoded(), database, f"{paths.checkpoints}/raw", trigger)
-        aggregates = start_aggregate_jdbc_sink(
-            aggregate_table_stream(decoded()), database, f"{paths.checkpoints}/aggregates", trigger
-        )
+        raw = start_raw_jdbc_sink(decoded, database, f"{paths.checkpoints}/raw", trigger)
+        aggregates = start_aggregate_jdbc_sink(aggregate_table_stream(decoded), database, f"{paths.checkpoints}/aggregates", trigger)
     else:
-        raw = start_raw_sink(decoded(), paths.raw, f"{paths.checkpoints}/raw", trigger)
-        aggregates = start_aggregate_sink(
-            aggregate_table_stream(decoded()), paths.aggregates, f"{paths.checkpoints}/aggregates", trigger
-        )
-    quarantine = start_quarantine_sink(decoded(), paths.quarantine, f"{paths.checkpoints}/quarantine", trigger)
-    return [raw, quarantine, aggregates]
+        raw = start_raw_sink(decoded, paths.raw, f"{paths.checkpoints}/raw", trigger)
+        aggregates = start_aggregate_sink(aggregate_table_stream(decoded), paths.aggregates, f"{paths.checkpoints}/aggregates", trigger)
+    quarantine = start_quarantine_sink(decoded, paths.quarantine, f"{paths.checkpoints}/quarantine", trigger)
+    return [landing, raw, quarantine, aggregates]
+
+
+def start_lake_ingest(
+    spark: SparkSession,
+    lake: Lake,
+    work: str,
+    folder: str | None = None,
+    broker: BrokerSettings | None = None,
+    trigger: Trigger = Trigger(),
+    max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """The ingest job into the tables of a lake, which batch jobs may correct between two runs.
+
+    `work` keeps the decoded records and the progress of the queries.
+    """
+    landing, decoded = start_decoding(
+        spark, f"{work}/decoded", f"{work}/landing", folder, broker, trigger, max_files_per_trigger, max_offsets_per_trigger
+    )
+    records, windowed = BatchAppender(lake, "records"), BatchAppender(lake, "windows")
+
+    def write_records(batch: DataFrame, number: int) -> None:
+        records.append(number, raw_rows(parse.raw_rows(batch), number), quarantine_rows(batch, number))
+
+    def write_windows(batch: DataFrame, number: int) -> None:
+        windowed.append(number, aggregate_rows(batch, number))
+
+    single = landed_stream(spark, f"{work}/decoded", decoded.schema, max_files_per_trigger)
+    started = [landing]
+    for rows, write, name in ((single, write_records, "records"), (aggregate_table_stream(decoded), write_windows, "windows")):
+        writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{work}/{name}")
+        started.append(trigger.apply(writer).start())
+    return started
 
 
 def start_publish(

@@ -1,12 +1,12 @@
-"""The command line: ingest runs to completion and resumes; backfill leaves named tables that retention works on."""
+"""The command line: ingest runs to completion and resumes; backfill, retention and merging work on the same lasting tables."""
 
 import os
 import tempfile
-import uuid
 
 import pytest
 
 from plantpulse.__main__ import main
+from plantpulse.sinks.lake import open_lake
 from tests.conftest import folder
 
 
@@ -21,17 +21,30 @@ def test_ingest_drains_and_resumes(spark):
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
 
 
-def test_retention_purges_what_backfill_wrote(spark):
-    database = f"plant_{uuid.uuid4().hex}"
-    backfill = ["backfill", "--folder", folder("sf0.001"), "--database", database]
-    assert main(backfill) == 0
-    raw = spark.table(f"{database}.machine_sensors")
+def test_commands_work_on_one_lake(spark):
+    lake, topic = tempfile.mkdtemp(prefix="lake-", dir="/tmp"), folder("sf0.001")
+    assert main(["backfill", "--topic-folder", topic, "--lake", lake]) == 0
+    tables = open_lake(spark, lake)
+    raw = spark.table(tables.raw)
+    before, windows = raw.count(), spark.table(tables.aggregates).count()
     # late on a day with readings, so that the day is cut and not dropped
     kept = raw.where("ts >= timestamp'2026-09-28T15:30:00Z'").count()
-    assert 0 < kept < raw.count()
-    assert main(["retention", "--table", f"{database}.machine_sensors", "--now", "2026-12-27T15:30:00Z"]) == 0
-    spark.catalog.refreshTable(f"{database}.machine_sensors")
-    assert spark.table(f"{database}.machine_sensors").count() == kept
-    assert spark.table(f"{database}.sensor_aggregates").count() > 0
-    with pytest.raises(ValueError, match="already holds"):
-        main(backfill)
+    assert 0 < kept < before
+    assert main(["retention", "--lake", lake, "--now", "2026-12-27T15:30:00Z"]) == 0
+    assert spark.table(tables.raw).count() == kept
+    assert spark.table(tables.aggregates).count() == windows > 0
+    # a second backfill brings back what the topic gives, once
+    assert main(["backfill", "--topic-folder", topic, "--lake", lake]) == 0
+    assert (spark.table(tables.raw).count(), spark.table(tables.aggregates).count()) == (before, windows)
+    assert main(["compact", "--lake", lake]) == 0
+    with pytest.raises(SystemExit):
+        main(["compact"])
+
+
+def test_ingest_into_a_lake_resumes(spark):
+    lake, topic = tempfile.mkdtemp(prefix="lake-", dir="/tmp"), folder("sf0.001")
+    counts = []
+    for _ in range(2):
+        assert main(["ingest", "--topic-folder", topic, "--lake", lake]) == 0
+        counts.append([spark.table(t).count() for t in open_lake(spark, lake).tables.values()])
+    assert counts[0] == counts[1] and all(counts[0])
