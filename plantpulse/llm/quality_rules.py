@@ -20,8 +20,10 @@ SPACES = " \t\n\x0b\x0c\r"
 BUCKETS = 1 << 14
 #: Words in the windows whose repetition counts.
 REPEAT_WINDOW = 5
-#: Mean log-likelihood ratio below which a document is dropped: just under the lowest of 3330 trusted documents, -0.05.
-LEAST_RATIO = -0.06
+#: The threshold for all documents starts from the mean log-likelihood ratio below which this share of the trusted ones lies,
+LEAST_TRUSTED = 0.001
+#: and lies lower by so many times the way from there to their median, since trusted documents resemble themselves more than others do.
+MARGIN = 1.0
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -97,18 +99,24 @@ def likelihood_ratios(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return totals.select(F.transform(F.array_sort("c"), ratio).alias("ratios"))
 
 
-def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_trusted: float = LEAST_TRUSTED, margin: float = MARGIN) -> DataFrame:
     """(doc_id, text, ...) -> doc_id, the text statistics, base_failed, ratio and kept, one row per row.
 
     `trusted_ids` (doc_id) names the trusted documents; all of them set the
     target distribution, all documents the corpus distribution. base_failed: under ten words, or more than a fifth of
     the words in repeated windows. ratio is the mean log-likelihood ratio of a
     text's words and word pairs, 0 for a text without any; documents that
-    passed the base rules are kept if it reaches `least_ratio`. Without
-    trusted documents every ratio is computed against a uniform target.
+    passed the base rules are kept if it reaches the threshold. That lies a
+    `margin` below the quantile `least_trusted` of the ratios of trusted
+    documents which pass the base rules, so it follows from each corpus. Without such documents all that
+    pass the base rules are kept.
     """
     docs = docs.select("doc_id", "text")
     ratios = saved(likelihood_ratios(docs, trusted_ids), "likelihood-ratios").scalar()
     scored = docs.select("doc_id", "text", ratios.alias("ratios")).select("doc_id", text_statistics(F.col("text"), F.col("ratios")).alias("s"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return scored.select("doc_id", "s.*").withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least_ratio))
+    judged = saved(scored.select("doc_id", "s.*").withColumn("base_failed", failed), "text-statistics")
+    trusted = judged.where("not base_failed").join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    quantiles = trusted.agg(F.percentile_approx("ratio", [least_trusted, 0.5], F.lit(100_000)).alias("q"))
+    least = quantiles.select(F.col("q")[0] - margin * (F.col("q")[1] - F.col("q")[0])).scalar()
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("ratio") >= least, F.lit(True)))

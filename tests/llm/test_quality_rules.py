@@ -1,10 +1,13 @@
 """Text statistics against plain counts; verdicts on made-up clean and junk texts."""
 
+import math
 import random
 import re
 from collections import Counter
 
-from plantpulse.llm.quality_rules import bucket_counts, judge_documents
+from pyspark.sql import functions as F
+
+from plantpulse.llm.quality_rules import BUCKETS, bucket_counts, judge_documents, with_pairs, word_hashes
 
 
 def counted(text):
@@ -59,3 +62,21 @@ def test_order_of_words_counts(spark):
     rows = judge_documents(docs, docs.where("doc_id < 60")).collect()
     assert not any(r.base_failed for r in rows)
     assert max(r.ratio for r in rows if r.doc_id >= 60) < min(r.ratio for r in rows if r.doc_id < 60) - 0.1
+
+
+def test_ratios_and_threshold_equal_plain_counts(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(40 + 10 * (k % 3))], k=30)) for k in range(90)]
+    trusted = {i for i in range(90) if i % 3 == 0}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hashes = docs.select("doc_id", with_pairs(word_hashes(F.col("text"))).alias("h")).collect()
+    found = {r.doc_id: [h % BUCKETS for h in r.h] for r in hashes}
+    raw, target = Counter(b for h in found.values() for b in h), Counter(b for i in trusted for b in found[i])
+    corpus = lambda b: (raw[b] + 1) / (sum(raw.values()) + BUCKETS)
+    ratio = lambda b: math.log((target[b] / corpus(b) + BUCKETS) / (sum(target.values()) + BUCKETS))
+    want = {i: sum(map(ratio, h)) / len(h) for i, h in found.items()}
+    rows = judge_documents(docs, docs.where("doc_id % 3 = 0"), least_trusted=0.5, margin=0.3).collect()
+    assert all(abs(r.ratio - want[r.doc_id]) < 1e-9 for r in rows)
+    passed = sorted(want[r.doc_id] for r in rows if r.doc_id in trusted and not r.base_failed)
+    least = passed[math.ceil(len(passed) / 2) - 1] - 1e-9
+    assert all(r.kept == (not r.base_failed and want[r.doc_id] >= least) for r in rows)
