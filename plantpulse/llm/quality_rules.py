@@ -108,7 +108,8 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_trusted: floa
     text's words and word pairs, 0 for a text without any; documents that
     passed the base rules are kept if it reaches the threshold. That lies a
     `margin` below the quantile `least_trusted` of the ratios of trusted
-    documents which pass the base rules, so it follows from each corpus. Without such documents all that
+    documents which pass the base rules, so it follows from each corpus, and
+    never above 0, where a text is as likely trusted text as any other. Without such documents all that
     pass the base rules are kept.
     """
     docs = docs.select("doc_id", "text")
@@ -118,5 +119,5 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, least_trusted: floa
     judged = saved(scored.select("doc_id", "s.*").withColumn("base_failed", failed), "text-statistics")
     trusted = judged.where("not base_failed").join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
     quantiles = trusted.agg(F.percentile_approx("ratio", [least_trusted, 0.5], F.lit(100_000)).alias("q"))
-    least = quantiles.select(F.col("q")[0] - margin * (F.col("q")[1] - F.col("q")[0])).scalar()
+    least = quantiles.select(F.least(F.lit(0.0), F.col("q")[0] - margin * (F.col("q")[1] - F.col("q")[0]))).scalar()
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("ratio") >= least, F.lit(True)))
