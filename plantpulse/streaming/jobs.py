@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from plantpulse.config import BrokerSettings
 from plantpulse.operators import parse, windows
 from plantpulse.operators.publish import readings_as_records
-from plantpulse.schemas import AGGREGATE_COLUMNS, NOT_NULL_RAW_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_READING
+from plantpulse.schemas import NOT_NULL_RAW_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_READING
 from plantpulse.sinks.lake import BatchAppender, Lake, aggregate_rows, quarantine_rows, raw_rows
 from plantpulse.sinks.tables import DAY, enforce_not_null, utc_day
 from plantpulse.sources.tables import read_table_stream
