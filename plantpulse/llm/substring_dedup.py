@@ -5,7 +5,8 @@ the smallest hash, which depends on the passage alone. Neighbouring passages
 with the same anchor form a run, and equal passages lie in runs of equal
 anchors, wherever they occur. Runs whose whole text is repeated are settled by
 a hash of it; only runs at the edges of repeated text are compared byte by
-byte, in suffix order, where each suffix finds its earlier occurrence beside it.
+byte: in suffix order, the previous and the next suffix that start earlier give
+each suffix its longest earlier match.
 
 An anchor near the edge of a very frequent text has a run of its own in every
 document. Runs of such anchors are taken apart: their passages are dealt by a
@@ -22,9 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.llm.previous_factors import longest_previous_factors
 from plantpulse.llm.text_arrays import EXACT_CODES, U, mixed, running_hash, saved, span_hash, text_blocks, whole_groups
 
-#: Bytes of text in which repeated runs are settled before the shuffle.
+#: Bytes of text in which repeated runs are settled before the shuffle; longer texts are read in parts.
 RUN_BLOCK_BYTES = 2 << 20
 #: Bytes of an anchor.
 ANCHOR = 32
@@ -67,13 +69,24 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.nda
     return anchors[best[low]], span_hash(sums, low, high + least), row, low - offsets[row], high - offsets[row]
 
 
-def _runs(least: int):
-    """Runs of each text. Runs repeated within a block are sent once with their number; the others are settled already."""
+def text_parts(column: pa.Array, least: int, part_bytes: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, bytes of it left out before, bytes, row offsets): every passage lies in one part."""
+    for first, _, data, offsets in text_blocks(column, part_bytes):
+        if len(data) <= part_bytes:
+            yield first, 0, data, offsets
+            continue
+        for start in range(0, len(data) - least + 1, part_bytes):
+            part = data[start : start + part_bytes + least - 1]
+            yield first, start, part, np.array([0, len(part)])
+
+
+def _runs(least: int, part_bytes: int = RUN_BLOCK_BYTES):
+    """Runs of each text. Runs repeated within a block are sent once with their number; the others are settled already and joined where they touch."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("row_key").to_numpy()
-            for first, _, data, offsets in text_blocks(batch.column("text"), RUN_BLOCK_BYTES):
+            for first, skipped, data, offsets in text_parts(batch.column("text"), least, part_bytes):
                 if len(data) < least:
                     continue
                 runs = find_runs(data, offsets, least)
@@ -82,10 +95,16 @@ def _runs(least: int):
                 _, head, place, count = np.unique(anchor ^ mixed(content), return_index=True, return_inverse=True, return_counts=True)
                 is_head = np.zeros(len(low), bool)
                 is_head[head] = True
+                begins = np.ones(len(low), bool)
+                begins[1:] = is_head[1:] | is_head[:-1] | (row[1:] != row[:-1]) | (low[1:] != high[:-1] + 1)
+                begin = np.flatnonzero(begins)
+                high = high[np.append(begin[1:], len(low))[: len(begin)] - 1] + skipped
+                copies = np.where(is_head, count[place], 2)[begin]
+                anchor, content, row, low, is_head = anchor[begin], content[begin], row[begin], low[begin] + skipped, is_head[begin]
                 # a settled run gets an anchor of its own, so that those of a frequent passage are dealt evenly
                 own = mixed(keys[first + row].view(U) + low.astype(U))
                 yield pa.record_batch(
-                    [np.where(is_head, anchor, own).view(np.int64), content.view(np.int64), keys[first + row], low.astype(np.int32), high.astype(np.int32), np.where(is_head, count[place], 2).astype(np.int32), is_head],
+                    [np.where(is_head, anchor, own).view(np.int64), content.view(np.int64), keys[first + row], low.astype(np.int32), high.astype(np.int32), copies.astype(np.int32), is_head],
                     names=["anchor", "content", "row_key", "low", "high", "copies", "first"],
                 )
 
@@ -150,27 +169,38 @@ def _cut_out(least: int):
     return run
 
 
-def earlier_matches(data: np.ndarray, starts: np.ndarray, least: int) -> np.ndarray:
-    """For each suffix start the place in `starts` of an earlier suffix with the same first `least` bytes, or -1.
-
-    Suffixes are put in order of those bytes, equal ones by position. Among
-    neighbours that agree on all `least` bytes the previous smaller position
-    is then the one before, and there is no next smaller one.
-    """
+def repeated_ranks(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places in `starts` of the passages that may occur there twice, their ranks in byte order); equal passages share a rank."""
     sums = running_hash(data)
     hashes = span_hash(sums, starts, starts + least)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     often = np.sort(order[np.concatenate((same, [False])) | np.concatenate(([False], same))])  # others match nothing
-    found = np.full(len(starts), -1)
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    steps = [*range(0, least - 7, 8), *([least - 8] if least % 8 else [])]
-    columns = [np.ascontiguousarray(words[starts[often] + k]).view(">u8")[:, 0] for k in steps] if len(often) else []
-    if columns:
-        rank = np.lexsort(columns[::-1])
-        equal = np.all([c[rank][1:] == c[rank][:-1] for c in columns], axis=0)
-        found[often[rank[1:][equal]]] = often[rank[:-1][equal]]
-    return found
+    ranks = np.zeros(len(often), np.int64)
+    if len(often):
+        words = np.lib.stride_tricks.sliding_window_view(data, 8)
+        steps = [*range(0, least - 7, 8), *([least - 8] if least % 8 else [])]
+        columns = [np.ascontiguousarray(words[starts[often] + k]).view(">u8")[:, 0] for k in steps]
+        order = np.lexsort(columns[::-1])
+        ranks[order[1:]] = np.cumsum(np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0))
+    return often, ranks
+
+
+def repeated_passages(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, least: int, keep_first: bool) -> np.ndarray:
+    """Which of the passages at `starts` occur earlier among them, or anywhere else unless `keep_first`.
+
+    The text is read as the sequence of its passages. One that occurs once ends
+    every match, so matches are sought within the stretches of the others.
+    """
+    often, ranks = repeated_ranks(data, starts, least)
+    breaks = np.flatnonzero((np.diff(often) > 1) | (np.diff(owner[often]) > 0)) + 1
+    bounds = np.concatenate(([0], breaks, [len(often)]))
+    length, source = longest_previous_factors(ranks, np.repeat(bounds[1:], np.diff(bounds)))
+    repeated = np.zeros(len(starts), bool)
+    repeated[often[length > 0]] = True
+    if not keep_first:
+        repeated[often[source[length > 0]]] = True  # the second of equal passages has no match but the first
+    return repeated
 
 
 def compare_runs(table: pa.Table, least: int, keep_first: bool) -> tuple[np.ndarray, ...]:
@@ -179,11 +209,7 @@ def compare_runs(table: pa.Table, least: int, keep_first: bool) -> tuple[np.ndar
     offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4).astype(np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     owner, within = passage_places(np.diff(offsets), least)
-    source = earlier_matches(data, offsets[owner] - offsets[0] + within, least)
-    repeated = source >= 0
-    if not keep_first:
-        repeated[source[repeated]] = True
-    at = np.flatnonzero(repeated)
+    at = np.flatnonzero(repeated_passages(data, offsets[owner] - offsets[0] + within, owner, least, keep_first))
     new = np.flatnonzero(np.concatenate((np.ones(min(1, len(at)), bool), (np.diff(at) > 1) | (np.diff(owner[at]) > 0))))
     last = np.append(new[1:], len(at))[: len(new)] - 1
     low = table["low"].to_numpy()[owner[at[new]]]

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from plantpulse.llm.substring_dedup import pieces_to_compare, remove_repeats, repeated_spans, seen_runs
+from plantpulse.llm.substring_dedup import RUN_BLOCK_BYTES, pieces_to_compare, remove_repeats, repeated_spans, seen_runs
 
 
 def counted(rows, least, keep_first=False):
@@ -75,3 +75,15 @@ def test_runs_around_a_frequent_passage_do_not_meet_in_one_group(spark):
             gone[r.row_key][r.start : r.end] = b"\1" * (r.end - r.start)
         want = counted(enumerate(texts), 100, keep_first)
         assert [bytes(b for b, g in zip(t.encode(), drop) if not g) for t, drop in zip(texts, gone)] == [w[4] for w in want]
+
+
+def test_texts_longer_than_a_part(spark):
+    rng = random.Random(6)
+    long = "".join(rng.choices("abcdefgh ", k=5_000_000))
+    edge = RUN_BLOCK_BYTES - 150
+    texts = [long, "<" + long[edge : edge + 300] + ">", "-" * 6_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in remove_repeats(docs, keep_first=False).collect()}
+    assert bytes(got[0].kept).decode() == long[:edge] + long[edge + 300 :]
+    assert (bytes(got[1].kept), bytes(got[2].kept)) == (b"<>", b"")
+    assert [got[i].n_spans for i in range(3)] == [1, 1, 1]
