@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from plantpulse.llm.text_arrays import saved, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Steps of the priority scale; budgets are first cut by step, then inside the one step they fall into.
-STEPS = 1 << 12
+#: Steps of the priority scale while a key grows e-fold; budgets are first cut by step, then inside the one step they fall into.
+STEPS = 1500
+BEYOND_STEPS = 1 << 40
+#: Quality weights are used between these bounds.
+LEAST_WEIGHT, MOST_WEIGHT = 1e-6, 1e6
 
 
 def text_quality(text: Column) -> Column:
-    """A cheap quality weight in [0.05, 1]: falls with the share of markup and table characters."""
+    """A quality weight in [0.05, 1] for corpora without scores: falls with the share of markup and table characters."""
     marks = F.regexp_count(text, F.lit(r"[#*$%&|<>!]"))
-    return F.greatest(F.lit(0.05), 1 - F.try_divide(F.lit(8.0) * marks, F.length(text)))
+    return F.coalesce(F.greatest(F.lit(0.05), 1 - F.try_divide(F.lit(8.0) * marks, F.length(text))), F.lit(0.05))
+
+
+def sampling_weight(docs: DataFrame, quality: str | None) -> Column:
+    """The column `quality` within bounds; the least weight where it is null or not a number."""
+    if quality is None:
+        return text_quality(F.col("text"))
+    weight = F.nanvl(docs[quality].cast("double"), F.lit(0.0))
+    return F.greatest(F.lit(LEAST_WEIGHT), F.least(F.lit(MOST_WEIGHT), F.coalesce(weight, F.lit(0.0))))
 
 
 def row_key() -> Column:
@@ -46,13 +57,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return leveled.withColumn("target", F.when(F.col("full"), most).otherwise(rest * F.col("weight"))).select("source", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: float = 2.0, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: float = 2.0, seed: int = 7, quality: str | None = None) -> DataFrame:
     """(doc_id, text, source, ...) -> (row_key, doc_id, size, source_size, target, taken, copies), one row per row.
 
     A source whose target exceeds its size is taken whole as often as fits;
     the remaining budget goes to documents by an exponential key divided by
     the quality weight (Efraimidis-Spirakis), smallest first, until the words
-    taken are as near the target as whole documents allow. Keys come from a
+    taken are as near the target as whole documents allow. The column that
+    `quality` names holds the weights: of two documents, one of twice the weight
+    is twice as likely to come first. Without it they follow from the text. Keys come from a
     hash of the row and `seed`, so reruns agree; identical rows share a key and
     are told apart by order only. A null or empty text has size 0 and is never
     taken. A null source is a source of its own.
@@ -62,8 +75,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         docs.select(
             "doc_id", "source", row_key().alias("row_key"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            (-F.log(uniform) / F.coalesce(text_quality(F.col("text")), F.lit(0.05))).alias("key"),
-        ).withColumn("step", F.floor((1 - F.exp(-F.col("key"))) * STEPS)),
+            (-F.log(uniform) / sampling_weight(docs, quality)).alias("key"),
+        ).withColumn("step", F.floor(F.log("key") * STEPS)),
         "mix-sizes",
     )
     steps = saved(sized.groupBy("source", "step").agg(F.sum("size").alias("step_size")), "mix-steps")
@@ -79,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         .where("before <= budget and budget < before + step_size")
         .select("t.source", F.col("s.step").alias("cut"), "before")
     )
-    plan = saved(targets.alias("t").join(cut.alias("s"), same_source, "left").select("t.*", F.coalesce("cut", F.lit(STEPS + 1)).alias("cut"), "before"), "mix-plan")
+    plan = saved(targets.alias("t").join(cut.alias("s"), same_source, "left").select("t.*", F.coalesce("cut", F.lit(BEYOND_STEPS)).alias("cut"), "before"), "mix-plan")
     # documents meet their source's plan by step as well, so that a source of very many documents is spread
     by_steps = steps.alias("s").join(plan.alias("t"), same_source).select("t.*", "s.step")
     placed = sized.alias("s").join(by_steps.alias("t"), same_source & (F.col("s.step") == F.col("t.step"))).select("s.*", "source_size", "target", "epochs", "budget", "cut", "before")
@@ -92,13 +105,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return whole.unionByName(partly).withColumn("copies", copies).select("row_key", "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: float = 2.0, seed: int = 7) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: float = 2.0, seed: int = 7, quality: str | None = None) -> DataFrame:
     """The mix itself: `docs` with a row for each copy that `mix_sources` takes, numbered from 1 by a column `epoch`.
 
     Rows equal in doc_id, text and source are read as one row that is taken as
-    often as all of them together.
+    often as all of them together. A column `epoch` of `docs` is replaced.
     """
-    taken = mix_sources(docs, weights, share, most_epochs, seed).groupBy("row_key").agg(F.sum("copies").alias("epochs")).where("epochs > 0")
+    taken = mix_sources(docs, weights, share, most_epochs, seed, quality).groupBy("row_key").agg(F.sum("copies").alias("epochs")).where("epochs > 0")
     docs = docs.drop("epoch")
     key, times = unused_name(docs, "row_key"), unused_name(docs, "epochs")
     epochs = F.explode(F.sequence(F.lit(1).cast("long"), F.col(times))).alias("epoch")

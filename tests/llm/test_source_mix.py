@@ -57,3 +57,16 @@ def test_odd_rows(spark):
     assert len(got) == 6 and all(r.taken <= 2 * r.size for r in got)
     assert mix_sources(docs.limit(0)).collect() == []
     assert [r.taken for r in mix_sources(docs.limit(2)).collect()] == [0, 0]
+
+
+def test_documents_of_more_weight_come_first(spark):
+    rows = [(i, f"one two {i}", "a", [0.1, 0.9, None, float("nan"), -1.0, float("inf")][i % 6]) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double")
+    got = mix_sources(docs, share=0.4, quality="score").collect()
+    taken = [0] * 6
+    for r in got:
+        taken[r.doc_id % 6] += r.taken > 0
+    # 2400 of 6000: the 1000 of endless weight, then n of weight w by 1 - exp(-w t), where t gives 1400 in all
+    assert taken[5] == 1000 and taken[1] > 950 and 330 < taken[0] < 480 and taken[2:5] == [0, 0, 0]
+    low = spark.createDataFrame([(i, "a b c", "x", 0.01) for i in range(3000)], "doc_id long, text string, source string, score double")
+    assert sum(r.taken for r in mix_sources(low, share=0.5, quality="score").collect()) == pytest.approx(4500, abs=3)
