@@ -27,11 +27,16 @@ from plantpulse.llm.text_arrays import saved, unused_name
 from plantpulse.sources.tables import read_table
 
 
+def with_quality(spark: SparkSession, docs: DataFrame, folder: str, labelled: DataFrame, name: str) -> DataFrame:
+    """`docs` with a column `name`: scores of the quality model, fitted on the labelled ones among `labelled`."""
+    model = train(labelled, read_table(spark, folder, "labels").withColumnRenamed("quality", "label"))
+    return score(docs, model, name)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model, fitted on the labelled ones, does not reject."""
-    model = train(docs, read_table(spark, folder, "labels").withColumnRenamed("quality", "label"))
+    """Documents that the quality model does not reject."""
     name = unused_name(docs, "score")
-    return score(docs, model, name).where(F.col(name) >= LEAST_SCORE).select(*docs.columns)
+    return with_quality(spark, docs, folder, docs, name).where(F.col(name) >= LEAST_SCORE).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,8 +60,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training mix: a row for each time that a document is taken, numbered by `epoch`."""
-    return mixed_documents(docs)
+    """The training mix: a row for each time that a document is taken, numbered by `epoch`.
+
+    Better documents are likelier to be taken. The texts have changed since the
+    first stage, so they are scored anew, by the model fitted on the stored
+    documents: those still here hold hardly any example of poor text.
+    """
+    name = unused_name(docs, "score")
+    scored = with_quality(spark, docs, folder, read_table(spark, folder, "documents"), name)
+    return mixed_documents(scored, quality=name).drop(name)
 
 
 STAGES = [
