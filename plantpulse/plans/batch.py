@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plantpulse.config import broker_from_env, database_from_env, lake_from_env
 from plantpulse.functions import arrays as A
 from plantpulse.functions.time import utc_wall_clock
-from plantpulse.operators import arrival, parse, readings as R, retention, series, windows
+from plantpulse.operators import arrival, parse, readings as R, retention, series, states, windows
 from plantpulse.operators.publish import readings_as_records
 from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
 from plantpulse.session import run_dir, shared_dir
@@ -120,6 +120,11 @@ def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return series.reporting_sessions(_logger_readings(spark, folder))
 
 
+def machine_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's sensors side by side: what all of them last reported, for every minute with a reading."""
+    return states.state_history(_readings(spark, folder))
+
+
 def outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings over four standard deviations from what their machine's sensor reports."""
     return series.outliers(_readings(spark, folder))

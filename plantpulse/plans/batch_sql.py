@@ -239,3 +239,16 @@ SELECT level, date_trunc(level, make_timestamp(epoch_us(ts))) AS period_start, m
 FROM machine_readings, (VALUES ('hour'), ('day'), ('month')) AS levels(level)
 GROUP BY ALL
 """
+
+MACHINE_STATES = """
+WITH seen AS (
+  SELECT machine_id, sensor_type, date_trunc('minute', make_timestamp(epoch_us(ts))) AS minute_start,
+    max({'ts': make_timestamp(epoch_us(ts)), 'value': value}) AS latest
+  FROM machine_readings GROUP BY ALL),
+wanted AS (
+  SELECT * FROM (SELECT DISTINCT machine_id, minute_start FROM seen) JOIN (SELECT DISTINCT machine_id, sensor_type FROM seen) USING (machine_id))
+SELECT w.machine_id, w.minute_start, map_from_entries(list({'k': w.sensor_type, 'v': s.latest.value})) AS latest_values,
+  map_from_entries(list({'k': w.sensor_type, 'v': s.latest.ts})) AS latest_times
+FROM wanted w ASOF JOIN seen s ON w.machine_id = s.machine_id AND w.sensor_type = s.sensor_type AND w.minute_start >= s.minute_start
+GROUP BY ALL
+"""

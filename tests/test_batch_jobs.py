@@ -16,6 +16,7 @@ CASES = [
     (batch.sliding_max_rows, batch_sql.SLIDING_MAX_60_ROWS),
     (batch.sliding_rows_long_series, batch_sql.LONG_SERIES_SLIDING_ROWS),
     (batch.reporting_sessions, batch_sql.REPORTING_STRETCHES),
+    (batch.machine_state_history, batch_sql.MACHINE_STATES),
     (batch.outlier_readings, batch_sql.READINGS_FAR_FROM_MEAN),
     (batch.aggregate_table_rollup, batch_sql.PERIOD_FIGURES),
     (batch.chunk_average_rows, batch_sql.CHUNK_60_AVERAGE_ROWS),
