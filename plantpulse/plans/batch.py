@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plantpulse.config import broker_from_env, database_from_env, lake_from_env
 from plantpulse.functions import arrays as A
 from plantpulse.functions.time import utc_wall_clock
-from plantpulse.operators import arrival, parse, readings as R, retention, series, states, windows
+from plantpulse.operators import arrival, parse, readings as R, retention, series, shifts, states, windows
 from plantpulse.operators.publish import readings_as_records
 from plantpulse.schemas import AGGREGATE_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
 from plantpulse.session import run_dir, shared_dir
@@ -125,6 +125,11 @@ def machine_state_history(spark: SparkSession, folder: str) -> DataFrame:
     return states.state_history(_readings(spark, folder))
 
 
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When a fast logger's sensor moved away from its usual level and stayed there."""
+    return shifts.level_shifts(_logger_readings(spark, folder))
+
+
 def outlier_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings over four standard deviations from what their machine's sensor reports."""
     return series.outliers(_readings(spark, folder))
