@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.sinks.lake import BATCH, NO_BATCH, Lake, replace_day, settle
+from plantpulse.sinks.lake import BATCH, NO_BATCH, Lake, settle
 from plantpulse.sinks.tables import DAY, overwrite_partitions, stored
 
 TARGET_BYTES = 128 << 20
@@ -40,9 +40,9 @@ def merge_closed_days(lake: Lake, target_bytes: int = TARGET_BYTES) -> int:
     small = [day for day, size in days.items() if size <= target_bytes]
     if small:
         overwrite_partitions(rows.where(F.col(DAY).isin(small)).repartition(DAY).sortWithinPartitions(DAY, *ORDER), lake.raw)
-    for day in days.keys() - set(small):
-        pieces = -(-days[day] // target_bytes)
-        replace_day(lake.spark, lake.raw, day, rows.where(F.col(DAY) == day).repartitionByRange(pieces, *ORDER).sortWithinPartitions(*ORDER))
+    if large := days.keys() - set(small):  # all in one job, so that days don't wait for each other
+        pieces = sum(-(-days[day] // target_bytes) for day in large)
+        overwrite_partitions(rows.where(F.col(DAY).isin(list(large))).repartitionByRange(pieces, DAY, *ORDER).sortWithinPartitions(DAY, *ORDER), lake.raw)
     return len(days)
 
 

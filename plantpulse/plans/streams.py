@@ -23,9 +23,13 @@ from plantpulse.schemas import AGGREGATE, AGGREGATE_COLUMNS, QUARANTINE, QUARANT
 from plantpulse.session import run_dir
 from plantpulse.sinks.lake import Lake, open_lake
 from plantpulse.sinks.tables import DAY, stored
+from plantpulse.sources.tables import read_table
+from plantpulse.sources.topic import TOPIC_TABLE
 from plantpulse.streaming import jobs
 
 TOPIC = "plant-telemetry.readings"
+#: Batches in which a stored topic is taken in before its days are merged; fewer if it has fewer files.
+TOPIC_BATCHES = 8
 
 _DAY = T.StructField(DAY, T.DateType())
 AGGREGATE_FOLDER = T.StructType(AGGREGATE.fields + [_DAY])
@@ -154,9 +158,13 @@ def readings_missing_from_aggregates(spark: SparkSession, folder: str, work: str
 
 
 def compact_raw_days(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Ingest the topic file by file, merge the files of closed days, and list what each day holds of each machine."""
+    """Ingest the topic in several batches, merge the files of closed days, and list what each day holds of each machine.
+
+    A topic of more files has larger batches, not more of them, since each batch takes some seconds however small it is.
+    """
     work = work or run_dir(spark, "compact-days")
-    lake = _ingested_lake(spark, folder, work, max_files_per_trigger=1)
+    files = len(read_table(spark, folder, TOPIC_TABLE).inputFiles())
+    lake = _ingested_lake(spark, folder, work, max_files_per_trigger=max(1, -(-files // TOPIC_BATCHES)))
     merge_closed_days(lake)
     days = machine_days(lake)
     return days.select("day", "machine_id", "reading_count", *[utc_wall_clock(F.col(c)).alias(c) for c in ("first_ts", "last_ts")], "file_count")

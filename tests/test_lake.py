@@ -1,5 +1,6 @@
 """Lasting tables: streams append each batch once, and jobs that delete, correct or merge leave the rest as it was."""
 
+import os
 import tempfile
 from collections import Counter
 from datetime import date
@@ -124,6 +125,26 @@ def test_merging_keeps_rows_and_is_done_once(spark, work):
     assert sum(rows(spark, lake.raw, RAW_COLUMNS).values()) == 25
 
 
+def test_more_files_make_larger_batches(spark, work):
+    topic = TopicFolder()
+    for k in range(12):
+        topic.add([message(f"2025-01-0{1 + k // 6}T0{k % 6}:00:00", k)])
+    got = {r.day.day: (r.reading_count, r.file_count) for r in streams.compact_raw_days(spark, topic.path, work).collect()}
+    assert got[1] == (6, 1) and got[2][0] == 6 and got[2][1] > 1
+    batches = [name for name in os.listdir(f"{work}/progress/landing/commits") if name.isdigit()]
+    assert len(batches) == 6
+
+
+def test_days_of_several_files_are_merged(spark, work):
+    topic = TopicFolder()
+    topic.add([message(f"2025-01-0{day}T00:00:{i:02d}", i, f"M{i % 5}") for day in (1, 2, 3) for i in range(50)])
+    lake = ingest(spark, topic, work)
+    before = rows(spark, lake.raw, RAW_COLUMNS)
+    assert merge_closed_days(lake, target_bytes=800) == 2
+    assert rows(spark, lake.raw, RAW_COLUMNS) == before
+    assert max(r.file_count for r in machine_days(lake).collect()) <= 2
+
+
 def test_backfill_leaves_the_same_contents_for_a_new_process(spark, sf001, work):
     counts = batch.backfill_persistent_tables(spark, sf001, work)
     first = bag(counts.collect())
