@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from plantpulse import session
 from plantpulse.operators.shifts import level_shifts
 from plantpulse.schemas import RAW_COLUMNS
 
@@ -58,3 +59,13 @@ def test_made_up_series(spark):
     shifts = compare(frame, 64)
     assert {key[2] for key in shifts} == {"up", "down"}
     assert level_shifts(frame.limit(0)).collect() == []
+
+
+def test_readings_are_stored_once_for_both_sides(spark, tmp_path, monkeypatch):
+    start = datetime(2026, 9, 1, tzinfo=timezone.utc)
+    rows = [("m", None, None, "s", float(i * 7919 % 13 + 10 * (i // 500)), start + timedelta(seconds=i)) for i in range(1000)]
+    frame = spark.createDataFrame(rows, "machine_id string, machine_type string, location string, sensor_type string, value double, ts timestamp")
+    monkeypatch.setattr(session, "shared_dir", lambda spark: str(tmp_path))
+    assert {r.direction for r in level_shifts(frame, block_readings=100).collect()} == {"up", "down"}
+    # the distinct readings, their entries and their sums, besides a row for each block and series
+    assert sum(spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()) == 3 * 1000 + 10 + 1
