@@ -344,12 +344,11 @@ def _land_topic(spark: SparkSession, folder: str) -> tuple[str, str, str]:
     raw = T.create_raw_table(spark, f"{database}.machine_sensors")
     quarantine = f"{database}.quarantine"
     spark.sql(f"CREATE TABLE {quarantine} (partition INT, offset BIGINT, raw STRING, reason STRING) USING parquet")
-    staged = run_dir(spark, "decoded-topic")
-    decoded = _decoded(spark, folder)
-    decoded.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(staged)
-    decoded = spark.read.schema(decoded.schema.add("accepted", "boolean")).parquet(staged)
-    T.append_raw(parse.raw_rows(decoded.where("accepted")), raw)
-    parse.rejected_records(decoded.where("not accepted")).select(*QUARANTINE_COLUMNS).write.insertInto(quarantine)
+    # only rejected records are needed as text; the rows are written as they come, since laying them out by outcome would sort them
+    text = F.when(F.col("reason").isNotNull(), F.col("raw"))
+    decoded = T.stored(_decoded(spark, folder).withColumn("raw", text).select(*QUARANTINE_COLUMNS, *RAW_COLUMNS[:-1], "event_time"), "decoded-topic")
+    T.append_raw(parse.raw_rows(decoded), raw)
+    parse.rejected_records(decoded).select(*QUARANTINE_COLUMNS).write.insertInto(quarantine)
     return database, raw, quarantine
 
 

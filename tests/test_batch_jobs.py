@@ -3,6 +3,7 @@ and the odd tables (nulls, NaN, repeated rows and keys)."""
 
 import pytest
 
+from plantpulse import session
 from plantpulse.plans import batch, batch_sql
 from tests.conftest import assert_same_bag, duck_for, folder
 
@@ -74,3 +75,13 @@ def test_retention_purge_and_expired_split_the_input(spark, odd):
     total = spark.read.parquet(f"{odd}/machine_readings.parquet")
     assert kept.count() + gone.count() == total.count()
     assert kept.unionAll(gone).exceptAll(total).count() == 0
+
+
+def test_landing_keeps_the_text_of_rejected_records_only(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda spark: str(tmp_path))
+    landed = batch.raw_readings_from_topic(spark, sf001).count()
+    (decoded,) = tmp_path.glob("decoded-topic-*")
+    assert not list(decoded.glob("*="))  # a layout by outcome would sort all records
+    records = spark.read.parquet(str(decoded))
+    assert records.where("reason is null").count() == landed
+    assert records.where("reason is null and raw is not null").count() == 0 < records.where("raw is not null").count()
