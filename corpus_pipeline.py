@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where `folder` holds the stored tables
 that the stage needs besides the documents, and returns the documents it
-keeps. Every stage but the last returns the columns of its input. `run` writes
+keeps. Every stage returns the columns of its input; the fourth adds quality
+scores, which the last one uses up. `run` writes
 what a stage keeps to the cluster's shared folder before the next one starts,
 so lost executors cost the current stage's tasks at most.
 
@@ -27,6 +28,10 @@ from plantpulse.llm.text_arrays import saved, unused_name
 from plantpulse.sources.tables import read_table
 
 
+#: The column of scores that the mix weighs documents by; underscores come before it if the documents have such a column.
+SCORE = "quality_score"
+
+
 def with_quality(spark: SparkSession, docs: DataFrame, folder: str, labelled: DataFrame, name: str) -> DataFrame:
     """`docs` with a column `name`: scores of the quality model, fitted on the labelled ones among `labelled`."""
     model = train(labelled, read_table(spark, folder, "labels").withColumnRenamed("quality", "label"))
@@ -53,22 +58,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any ten-word passage of a benchmark item."""
+    """Documents without any ten-word passage of a benchmark item, with their quality scores as a last column.
+
+    The texts have changed since the first stage, so they are scored anew, by
+    the model fitted on the stored documents: those still here hold hardly any
+    example of poor text.
+    """
     key = unused_name(docs, "row_key")
     hits = benchmark_hits(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select(F.col("row_key").alias(key))
-    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(hits, key, "left_anti").select(*docs.columns)
+    clean = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(hits, key, "left_anti").select(*docs.columns)
+    return with_quality(spark, clean, folder, read_table(spark, folder, "documents"), unused_name(docs, SCORE))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: a row for each time that a document is taken, numbered by `epoch`.
 
-    Better documents are likelier to be taken. The texts have changed since the
-    first stage, so they are scored anew, by the model fitted on the stored
-    documents: those still here hold hardly any example of poor text.
+    Better documents are likelier to be taken, by the scores in the last column,
+    which isn't returned. Documents without scores are weighed by their text.
     """
-    name = unused_name(docs, "score")
-    scored = with_quality(spark, docs, folder, read_table(spark, folder, "documents"), name)
-    return mixed_documents(scored, quality=name).drop(name)
+    name = docs.columns[-1]
+    if name.lstrip("_") != SCORE:
+        return mixed_documents(docs)
+    return mixed_documents(docs, quality=name).drop(name)
 
 
 STAGES = [

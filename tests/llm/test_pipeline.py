@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -100,6 +101,18 @@ def test_mixing_stage(spark, rows, folder):
     assert abs(sum(size[r.doc_id] for r in got) / (1.5 * sum(size[r[0]] for r in rows)) - 1) < 0.15
 
 
+def test_mix_weighs_by_stored_scores_in_sql(spark, rows, folder):
+    scored = pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    assert scored.columns[-1] == pipeline.SCORE
+    best = F.when(F.col("doc_id") % 2 == 0, 1.0).otherwise(1e-6)
+    docs = pipeline.saved(scored.withColumn(pipeline.SCORE, best).withColumn("source", F.lit("one")), "scored")
+    mixed = pipeline.mix_to_weights(spark, docs, folder)
+    assert "MapInArrow" not in mixed._jdf.queryExecution().toString()
+    assert mixed.columns == [*scored.columns[:-1], "epoch"]
+    twice = [r.doc_id % 2 for r in mixed.where("epoch = 2").collect()]
+    assert twice.count(0) > 3 * twice.count(1)
+
+
 def test_whole_pipeline(spark, rows, folder, tmp_path):
     got = pipeline.run(spark, folder)
     assert got.columns == [c.split()[0] for c in SCHEMA.split(", ")] + ["epoch"]
